@@ -14,7 +14,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators import flowlog as flg
+from strata.operators import landing as lnd
 from strata.operators import medallion as med
+from strata.operators import reports as rep
+from strata.operators import sessions as ses
+from strata.plans import arrival as arr
+from strata.plans import incremental as inc
 from strata.plans import medallion as flow
 from strata.plans import tables as tbl
 from strata.plans import views as vw
@@ -333,3 +339,198 @@ def refresh_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     pipeline = flow.events_pipeline(_feed_bronze(tables_dir), database=database, location=location)
     return vw.refresh_report(spark, pipeline)
 
+
+
+# --- event reports --------------------------------------------------------
+
+
+def _silver_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver over the whole feed, every feed column kept."""
+    return rep.silver_of(read_feed(spark, tables_dir))
+
+
+def events_summary_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.daily_summary(med.clean_events(read_bronze(spark, tables_dir)))
+
+
+def summary_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.summary_rollup(med.clean_events(read_bronze(spark, tables_dir)))
+
+
+def summary_by_kind(spark: SparkSession, tables_dir: str) -> DataFrame:
+    kinds = read_table(spark, tables_dir, "event_kinds")
+    return rep.summary_by_kind(med.clean_events(read_bronze(spark, tables_dir)), kinds)
+
+
+def cumulative_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.cumulative_daily_totals(med.clean_events(read_bronze(spark, tables_dir)))
+
+
+def late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.late_event_report(read_feed(spark, tables_dir))
+
+
+def daily_users_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.daily_users_by_type(_silver_feed(spark, tables_dir))
+
+
+def user_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.user_summary(_silver_feed(spark, tables_dir))
+
+
+def top_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.top_users(_silver_feed(spark, tables_dir))
+
+
+def approx_distinct_users_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.approx_distinct_users_daily(read_feed(spark, tables_dir))
+
+
+def amount_quantiles_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.amount_quantiles(med.clean_events(read_bronze(spark, tables_dir)))
+
+
+def sample_events_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.stratified_sample(med.clean_events(read_bronze(spark, tables_dir)), "event_type", 0.01, seed=17)
+
+
+def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ses.user_sessions(read_feed(spark, tables_dir))
+
+
+def events_summary_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fold the feed into the stored summary in three rounds (through January,
+    through February, then the rest), as a daily schedule would; each round
+    applies only the days after the stored mark."""
+    database, location = workspace(spark, "incremental")
+    tbl.create_database(spark, database, location)
+    feed = read_feed(spark, tables_dir)
+    for before in (dt.date(2024, 2, 1), dt.date(2024, 3, 1), None):
+        inc.fold_new_batches(spark, feed, database, before=before)
+    inc.fold_new_batches(spark, feed, database)
+    return inc.published_summary(spark, database)
+
+
+# --- refresh runs and flow log -------------------------------------------
+
+
+def flow_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return flg.latest_flow_state(read_table(spark, tables_dir, "flow_events"))
+
+
+def run_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return flg.run_outcomes(read_table(spark, tables_dir, "refresh_runs"), read_table(spark, tables_dir, "flow_events"))
+
+
+def failure_blast_radius(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return flg.failure_blast_radius(read_table(spark, tables_dir, "flow_events"))
+
+
+def dataset_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return flg.dataset_freshness(
+        read_table(spark, tables_dir, "refresh_runs"), read_table(spark, tables_dir, "flow_events")
+    )
+
+
+def flow_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return flg.flow_durations(read_table(spark, tables_dir, "flow_events"))
+
+
+def refresh_reliability_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return flg.refresh_reliability_daily(read_table(spark, tables_dir, "refresh_runs"))
+
+
+def overlapping_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return flg.overlapping_runs(read_table(spark, tables_dir, "refresh_runs"))
+
+
+# --- landing area ---------------------------------------------------------
+
+
+def landing_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lnd.marker_versions(read_table(spark, tables_dir, "landing_files"))
+
+
+def landing_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lnd.landing_backlog(
+        read_table(spark, tables_dir, "landing_files"), read_table(spark, tables_dir, "consumed_files")
+    )
+
+
+def landing_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lnd.landing_daily_volume(read_table(spark, tables_dir, "landing_files"))
+
+
+def ledger_compact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy the ledger into a table, then replace it with its compacted rows."""
+    database, location = workspace(spark, "ledger")
+    tbl.create_database(spark, database, location)
+    tbl.overwrite_table(spark, read_table(spark, tables_dir, "consumed_files"), database, "consumed_files")
+    compacted = lnd.compact_ledger(spark.table(tbl.qualified(database, "consumed_files")))
+    tbl.overwrite_table(spark, compacted, database, "consumed_files")
+    return spark.table(tbl.qualified(database, "consumed_files"))
+
+
+def _arrival_setup(spark: SparkSession, tables_dir: str, job: str):
+    database, location = workspace(spark, job)
+    tbl.create_database(spark, database, location)
+    arr.create_ledger(spark, database, "consumed_files", read_table(spark, tables_dir, "consumed_files"))
+    pipeline = flow.events_pipeline(_feed_bronze(tables_dir), database=database, location=location)
+    return database, pipeline
+
+
+def refresh_on_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One arrival check over the stored listing: refresh if anything is pending."""
+    database, pipeline = _arrival_setup(spark, tables_dir, "arrival")
+    listing = read_table(spark, tables_dir, "landing_files")
+    pending, refreshed = arr.refresh_on_arrival(spark, pipeline, listing, database, "consumed_files")
+    return spark.createDataFrame([(pending, refreshed)], "pending_files bigint, refreshed boolean")
+
+
+def landing_consume_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the arrival check twice over the same listing (the second finds
+    nothing) and return the ledger's distinct versions."""
+    database, pipeline = _arrival_setup(spark, tables_dir, "consume")
+    listing = read_table(spark, tables_dir, "landing_files")
+    for _ in range(2):
+        arr.refresh_on_arrival(spark, pipeline, listing, database, "consumed_files")
+    return lnd.ledger_versions(spark.table(tbl.qualified(database, "consumed_files")))
+
+
+def _classified_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines = lnd.lines_of_markers(
+        read_table(spark, tables_dir, "landed_lines"), read_table(spark, tables_dir, "landing_files")
+    )
+    return lnd.classify_lines(lines)
+
+
+def bronze_from_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load valid landed lines into a bronze table and quarantine the rest.
+
+    The classified lines are checkpointed once so both writes read the same
+    parse without parsing twice."""
+    database, location = workspace(spark, "landed")
+    tbl.create_database(spark, database, location)
+    tbl.ensure_checkpoint_dir(spark)
+    classified = _classified_lines(spark, tables_dir).checkpoint()
+    tbl.overwrite_table(spark, lnd.landed_rejects(classified), database, "landed_quarantine")
+    lnd.landed_bronze(classified).write.mode("append").format("parquet").saveAsTable(
+        tbl.qualified(database, "landed_raw_events")
+    )
+    return spark.table(tbl.qualified(database, "landed_raw_events"))
+
+
+def landed_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lnd.landed_file_quality(_classified_lines(spark, tables_dir))
+
+
+def bronze_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One bronze table from the feed and the landed files, marked by origin."""
+    database, location = workspace(spark, "allsources")
+    tbl.create_database(spark, database, location)
+    feed = read_bronze(spark, tables_dir).withColumn("origin", F.lit("feed"))
+    files = lnd.landed_bronze(_classified_lines(spark, tables_dir)).select(
+        "id", "event_type", "amount", "event_ts", F.lit("file").alias("origin")
+    )
+    tbl.overwrite_table(spark, feed.unionByName(files), database, flow.BRONZE)
+    return spark.table(tbl.qualified(database, flow.BRONZE))
