@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import flowlog as flg
+from strata.operators import graph as gph
 from strata.operators import landing as lnd
 from strata.operators import medallion as med
 from strata.operators import reports as rep
@@ -534,3 +535,82 @@ def bronze_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     tbl.overwrite_table(spark, feed.unionByName(files), database, flow.BRONZE)
     return spark.table(tbl.qualified(database, flow.BRONZE))
+
+
+# --- pipeline definitions -------------------------------------------------
+
+
+def _definitions(spark: SparkSession, tables_dir: str):
+    return (
+        read_table(spark, tables_dir, "pipeline_views"),
+        read_table(spark, tables_dir, "pipeline_specs"),
+        read_table(spark, tables_dir, "catalog_tables"),
+    )
+
+
+def _reach(views: DataFrame, specs: DataFrame, catalog: DataFrame) -> DataFrame:
+    return gph.closure(gph.view_edges(gph.resolved_reads(views, specs, catalog)))
+
+
+def view_dependency_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    views, specs, catalog = _definitions(spark, tables_dir)
+    reads = gph.resolved_reads(views, specs, catalog)
+    edges = gph.view_edges(reads)
+    reach = gph.closure(edges)
+    cycles = gph.cycle_members(reach).select("pipeline_id", "view")
+    return gph.dependency_levels(gph.view_keys(views, specs), edges, cycles)
+
+
+def view_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    views, specs, catalog = _definitions(spark, tables_dir)
+    return gph.cycle_members(_reach(views, specs, catalog)).select(
+        "pipeline_id", F.col("view").alias("view_name"), "group_size"
+    )
+
+
+def view_lineage_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    views, specs, catalog = _definitions(spark, tables_dir)
+    reads = gph.resolved_reads(views, specs, catalog)
+    return gph.lineage(reads, gph.closure(gph.view_edges(reads)))
+
+
+def views_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    views, specs, catalog = _definitions(spark, tables_dir)
+    return gph.validate_definitions(views, specs, catalog)
+
+
+def refresh_gated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gate every stored pipeline on its definitions; then, as the gate does
+    for a live pipeline, refresh the events set (it resolves) and refuse a
+    set whose view reads a table nothing produces, touching no table."""
+    views, specs, catalog = _definitions(spark, tables_dir)
+    verdict = gph.gate(specs, gph.validate_definitions(views, specs, catalog))
+    database, location = workspace(spark, "gated")
+    vw.refresh(spark, flow.events_pipeline(_feed_bronze(tables_dir), database=database, location=location))
+    broken_db, broken_location = workspace(spark, "gated_broken")
+    broken = vw.Pipeline(
+        "broken",
+        broken_db,
+        [vw.View("doomed_summary", lambda ctx: med.count_by_type(ctx.read("upstream_that_nobody_wrote")))],
+        location=broken_location,
+    )
+    try:
+        vw.refresh(spark, broken)
+    except vw.ValidationFailed:
+        pass
+    return verdict
+
+
+def orphan_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    views, specs, catalog = _definitions(spark, tables_dir)
+    return gph.orphan_tables(views, specs, catalog)
+
+
+def refresh_selection_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gph.selection_problems(
+        read_table(spark, tables_dir, "refresh_runs"), read_table(spark, tables_dir, "pipeline_views")
+    )
+
+
+def shuffle_setting_by_spec(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gph.shuffle_setting(read_table(spark, tables_dir, "pipeline_specs"))
