@@ -27,7 +27,8 @@ from strata.plans import tables as tbl
 from strata.plans import views as vw
 from strata.sources.feed import read_bronze, read_feed, to_bronze
 from strata.sources.generator import DEFAULT_LABELS, generate_events, generate_fixed_events
-from strata.sources.tables import read_table
+from strata.sources.tables import read_table, stream_table
+from strata.streaming import feeds as stm
 
 # Split point used by the jobs that replay the feed in two parts: rows
 # ingested before it form the first load, the rest arrive later.
@@ -614,3 +615,64 @@ def refresh_selection_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shuffle_setting_by_spec(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gph.shuffle_setting(read_table(spark, tables_dir, "pipeline_specs"))
+
+
+# --- streams --------------------------------------------------------------
+
+
+def _stream_workspace(spark: SparkSession, job: str) -> tuple[str, str]:
+    database, location = workspace(spark, job)
+    tbl.create_database(spark, database, location)
+    return database, f"{location}/_checkpoints"
+
+
+def clean_events_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the feed into silver; a second start resumes from the
+    checkpoint and adds nothing already appended."""
+    database, checkpoints = _stream_workspace(spark, "silver_stream")
+    for _ in range(2):
+        stm.clean_events_stream(stream_table(spark, tables_dir, "event_rows"), database, flow.SILVER, f"{checkpoints}/silver")
+    return spark.table(tbl.qualified(database, flow.SILVER))
+
+
+def events_summary_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    database, checkpoints = _stream_workspace(spark, "gold_stream")
+    for _ in range(2):
+        stm.events_summary_stream(stream_table(spark, tables_dir, "event_rows"), database, flow.GOLD, f"{checkpoints}/gold")
+    return spark.table(tbl.qualified(database, flow.GOLD))
+
+
+def stream_dedup_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    database, checkpoints = _stream_workspace(spark, "dedup_stream")
+    for _ in range(2):
+        stm.stream_dedup_events(stream_table(spark, tables_dir, "event_rows"), database, "first_events", f"{checkpoints}/dedup")
+    return stm.read_output(spark, database, "first_events", ["id", "event_type", "amount", "event_ts", "ingested_at"])
+
+
+def windowed_summary_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    database, checkpoints = _stream_workspace(spark, "window_stream")
+    for _ in range(2):
+        stm.windowed_summary(stream_table(spark, tables_dir, "event_rows"), database, "hourly_summary", f"{checkpoints}/hourly")
+    return spark.table(tbl.qualified(database, "hourly_summary"))
+
+
+def flow_state_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    database, checkpoints = _stream_workspace(spark, "flow_stream")
+    for _ in range(2):
+        stm.flow_state_stream(stream_table(spark, tables_dir, "flow_events"), database, "flow_state", f"{checkpoints}/flows")
+    return spark.table(tbl.qualified(database, "flow_state"))
+
+
+def landed_lines_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    database, checkpoints = _stream_workspace(spark, "landed_stream")
+    listing = read_table(spark, tables_dir, "landing_files")
+    for _ in range(2):
+        stm.landed_lines_stream(
+            stream_table(spark, tables_dir, "landed_lines"),
+            listing,
+            database,
+            "landed_raw_events",
+            "landed_quarantine",
+            f"{checkpoints}/landed",
+        )
+    return stm.read_output(spark, database, "landed_raw_events", list(lnd.LANDED_BRONZE_COLUMNS))

@@ -20,3 +20,17 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Lazily read stored table ``name`` from ``tables_dir``."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read stored table ``name`` as a file stream with the schema of its
+    current files: a table directory streams every file that lands in it; a
+    single-file table streams that file (matched by name in its folder)."""
+    path = table_path(tables_dir, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.format("parquet").schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if os.path.isdir(path) or "://" in path:
+        return reader.load(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).load(os.path.dirname(path) or ".")
