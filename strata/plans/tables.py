@@ -98,7 +98,7 @@ def database_state_frame(spark: SparkSession, database: str) -> DataFrame:
 
 
 def table_exists(spark: SparkSession, database: str, table: str) -> bool:
-    return spark.catalog.tableExists(table, database)
+    return spark.catalog.tableExists(f"{_quote(database)}.{_quote(table)}")
 
 
 def _table_meta(spark: SparkSession, database: str, table: str) -> tuple[str | None, str | None]:
