@@ -147,7 +147,8 @@ OVERLAP_BUCKET_SECONDS = 900
 
 def overlapping_runs(runs: DataFrame, bucket_seconds: int = OVERLAP_BUCKET_SECONDS) -> DataFrame:
     """Pairs of runs of one pipeline whose spans ``[started_at, finished_at)``
-    overlap; a run that never finished covers all later time.
+    overlap (``a.start < b.end`` and ``b.start < a.end``); a run that never
+    finished covers all later time.
 
     A bucketed range join, not a self-join per pipeline: each run is listed
     once under the time bucket it starts in, and once under every bucket its
@@ -163,27 +164,29 @@ def overlapping_runs(runs: DataFrame, bucket_seconds: int = OVERLAP_BUCKET_SECON
         F.unix_micros("started_at").alias("_s"),
         F.unix_micros("finished_at").alias("_e"),
     )
-    spans = base.where(F.col("_e").isNull() | (F.col("_e") > F.col("_s")))
-    last_start = spans.agg(F.max("_s").alias("m")).first()["m"]
+    last_start = base.agg(F.max("_s").alias("m")).first()["m"]
     if last_start is None:
         return runs.select("pipeline_id", "run_id", F.col("run_id").alias("other_run_id")).limit(0)
     reach = F.least(F.coalesce(F.col("_e") - F.lit(1), F.lit(last_start)), F.lit(last_start))
-    covering = spans.select(
+    covering = base.where(F.col("_e").isNull() | (F.col("_e") > F.col("_s"))).select(
         "pipeline_id",
         F.col("run_id").alias("_a"),
         F.col("_s").alias("_as"),
         F.col("_e").alias("_ae"),
         F.explode(F.sequence(floor_div(F.col("_s"), width), floor_div(reach, width))).alias("_b"),
     )
-    starting = spans.select(
+    starting = base.select(
         "pipeline_id",
         F.col("run_id").alias("_c"),
         F.col("_s").alias("_cs"),
+        F.col("_e").alias("_ce"),
         floor_div(F.col("_s"), width).alias("_b"),
     )
     earlier = (F.col("_as") < F.col("_cs")) | ((F.col("_as") == F.col("_cs")) & (F.col("_a") < F.col("_c")))
-    still_open = F.col("_ae").isNull() | (F.col("_cs") < F.col("_ae"))
-    pairs = covering.join(starting, ["pipeline_id", "_b"]).where(earlier & still_open)
+    overlap = (F.col("_ae").isNull() | (F.col("_cs") < F.col("_ae"))) & (
+        F.col("_ce").isNull() | (F.col("_as") < F.col("_ce"))
+    )
+    pairs = covering.join(starting, ["pipeline_id", "_b"]).where(earlier & overlap)
     return pairs.select(
         "pipeline_id",
         F.least("_a", "_c").alias("run_id"),

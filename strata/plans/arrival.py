@@ -41,18 +41,23 @@ def refresh_on_arrival(
     ledger_database: str,
     ledger_table: str,
     run_id: int | None = None,
+    prefix: str | None = None,
+    suffix: str | None = None,
     **refresh_args,
 ) -> tuple[int, bool]:
     """Refresh ``pipeline`` once if the listing holds unconsumed marker
     versions; returns ``(pending_files, refreshed)``.
 
-    The pending set is checkpointed to the shared checkpoint folder before
+    ``prefix`` and ``suffix`` say where markers land and how they are named
+    (defaults: the standard incoming prefix and ``.json``). The pending set
+    is checkpointed to the shared checkpoint folder before
     the refresh, so what is appended to the ledger is exactly what was seen,
     even if files land meanwhile or an executor is lost.
     """
     ensure_checkpoint_dir(spark)
     ledger = spark.table(qualified(ledger_database, ledger_table))
-    pending = pending_versions(listing, ledger).checkpoint()
+    match = {k: v for k, v in (("prefix", prefix), ("suffix", suffix)) if v is not None}
+    pending = pending_versions(listing, ledger, **match).checkpoint()
     count = pending.count()
     if count == 0:
         return 0, False

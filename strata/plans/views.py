@@ -187,6 +187,9 @@ def validate(
             if name == e.path[0]:
                 raise UpstreamFailed(name) from None
             raise
+        except Exception as e:
+            broken[name] = ("definition_error", f"{type(e).__name__}: {e}")
+            raise UpstreamFailed(name) from None
         finally:
             in_progress.pop()
 
