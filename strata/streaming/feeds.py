@@ -19,6 +19,8 @@ checkpoint carries progress between runs.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -26,7 +28,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from strata.functions.events import BRONZE_COLUMNS, is_clean
 from strata.operators.flowlog import state_rank
 from strata.operators.landing import LANDED_BRONZE_COLUMNS, classify_lines, landed_bronze, landed_rejects, marker_versions
-from strata.plans.tables import create_database, overwrite_table, qualified, table_exists
+from strata.plans.tables import create_database, ensure_checkpoint_dir, overwrite_table, qualified, table_exists
 
 BATCH_COLUMN = "batch_id"
 
@@ -53,14 +55,20 @@ def _run_table(writer: DataStreamWriter, table: str):
 
 def _overwrite_batch(df: DataFrame, table: str, batch_id: int) -> None:
     """Write one micro-batch into its own partition of ``table``, replacing
-    that partition only; a replayed batch replaces its earlier attempt."""
+    that partition only (a static ``INSERT OVERWRITE ... PARTITION``); a
+    replayed batch replaces its earlier attempt."""
     spark = df.sparkSession
-    out = df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
     if not spark.catalog.tableExists(table):
-        out.limit(0).write.format("parquet").partitionBy(BATCH_COLUMN).saveAsTable(table)
-    out.select(*spark.table(table).columns).write.option("partitionOverwriteMode", "dynamic").insertInto(
-        table, overwrite=True
-    )
+        df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).limit(0).write.format("parquet").partitionBy(
+            BATCH_COLUMN
+        ).saveAsTable(table)
+    columns = [c for c in spark.table(table).columns if c != BATCH_COLUMN]
+    view = f"strata_batch_{uuid.uuid4().hex[:12]}"
+    df.select(*columns).createOrReplaceTempView(view)
+    try:
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({BATCH_COLUMN} = {int(batch_id)}) SELECT * FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
 
 
 # --- silver and gold ------------------------------------------------------
@@ -116,7 +124,9 @@ def stream_dedup_events(stream: DataFrame, database: str, table: str, checkpoint
         )
         if batch.sparkSession.catalog.tableExists(target):
             seen = batch.sparkSession.table(target).where(F.col(BATCH_COLUMN) < batch_id).select("id")
-            earliest = earliest.join(seen, "id", "left_anti")
+            ensure_checkpoint_dir(batch.sparkSession)
+            # the batch reads the table it writes to: fix the result first
+            earliest = earliest.join(seen, "id", "left_anti").checkpoint()
         _overwrite_batch(earliest, target, batch_id)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
