@@ -192,3 +192,34 @@ def overlapping_runs(runs: DataFrame, bucket_seconds: int = OVERLAP_BUCKET_SECON
         F.least("_a", "_c").alias("run_id"),
         F.greatest("_a", "_c").alias("other_run_id"),
     )
+
+
+# DuckDB statements over the input tables that state what these reports return.
+FLOW_LATEST_SQL = """
+SELECT run_id, dataset, arg_max(state, (logged_at, rnk, state)) AS state, max(logged_at) AS logged_at
+FROM (
+    SELECT DISTINCT run_id, dataset, state, logged_at,
+           CASE state WHEN 'QUEUED' THEN 1 WHEN 'RUNNING' THEN 2 WHEN 'SKIPPED' THEN 3
+                      WHEN 'COMPLETED' THEN 4 WHEN 'FAILED' THEN 5 ELSE 0 END AS rnk
+    FROM flow_events
+)
+GROUP BY run_id, dataset
+"""
+
+BLAST_RADIUS_SQL = """
+SELECT f.run_id, f.dataset, coalesce(s.n, 0) AS skipped_datasets
+FROM (SELECT DISTINCT run_id, dataset FROM flow_events WHERE state = 'FAILED') f
+LEFT JOIN (SELECT run_id, count(DISTINCT dataset) AS n FROM flow_events WHERE state = 'SKIPPED' GROUP BY run_id) s
+  ON s.run_id = f.run_id
+"""
+
+RELIABILITY_SQL = """
+SELECT pipeline_id, CAST(timezone('UTC', started_at) AS DATE) AS run_date, count(*) AS runs,
+       count(*) FILTER (WHERE upper(trim(status)) = 'FAILED') AS failed,
+       count(*) FILTER (WHERE upper(trim(status)) = 'CANCELED') AS canceled,
+       count(*) FILTER (WHERE finished_at IS NULL) AS unfinished,
+       CAST(count(*) FILTER (WHERE upper(trim(status)) = 'FAILED') AS DOUBLE) / count(*) AS failure_rate
+FROM refresh_runs
+WHERE command = 'run'
+GROUP BY 1, 2
+"""

@@ -124,3 +124,29 @@ def scan_landing_dir(spark, directory: str, suffix: str = DEFAULT_SUFFIX) -> Dat
             return empty
         raise
     return found.where(F.col("length") > 0)
+
+
+# DuckDB statements over the input tables that state what these queries return.
+MARKER_VERSIONS_SQL = """
+SELECT DISTINCT path, modification_time, length
+FROM landing_files
+WHERE starts_with(path, 's3a://landing-zone-example/incoming/')
+  AND ends_with(regexp_extract(path, '[^/]*$'), '.json')
+  AND NOT starts_with(regexp_extract(path, '[^/]*$'), '_')
+  AND NOT starts_with(regexp_extract(path, '[^/]*$'), '.')
+  AND length > 0
+"""
+
+DAILY_VOLUME_SQL = f"""
+SELECT CAST(timezone('UTC', modification_time) AS DATE) AS landing_date, count(*) AS files, sum(length) AS total_bytes
+FROM ({MARKER_VERSIONS_SQL})
+GROUP BY 1
+"""
+
+LEDGER_COMPACT_SQL = """
+SELECT path, modification_time, length, min(consumed_at) AS consumed_at,
+       arg_min(run_id, (consumed_at, run_id)) AS run_id
+FROM consumed_files
+WHERE path IS NOT NULL
+GROUP BY path, modification_time, length
+"""

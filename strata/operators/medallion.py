@@ -206,3 +206,32 @@ __all__ = [
     "reconcile_counts",
     "layer_stats",
 ]
+
+
+# DuckDB statements over the input tables (registered as views under their
+# names) that state what the layer queries return; tests compare with them.
+BRONZE_SQL = "SELECT id, event_type, amount, event_ts FROM event_rows"
+
+SILVER_SQL = """
+SELECT id, event_type, amount, event_ts
+FROM event_rows
+WHERE amount > 0 AND event_type IS NOT NULL
+"""
+
+GOLD_SQL = """
+SELECT event_type, count(*) AS event_count, round(sum(amount), 2) AS total_amount
+FROM event_rows
+WHERE amount > 0 AND event_type IS NOT NULL
+GROUP BY event_type
+"""
+
+RAW_COUNTS_SQL = 'SELECT event_type, count(*) AS "count" FROM event_rows GROUP BY event_type'
+
+QUARANTINE_SQL = """
+SELECT id, event_type, amount, event_ts,
+       CASE WHEN amount IS NULL THEN 'amount_null'
+            WHEN NOT (amount > 0) THEN 'amount_not_positive'
+            ELSE 'type_null' END AS reason
+FROM event_rows
+WHERE amount IS NULL OR NOT (amount > 0) OR event_type IS NULL
+"""

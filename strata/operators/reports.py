@@ -212,3 +212,56 @@ def stratified_sample(
 def silver_of(feed: DataFrame) -> DataFrame:
     """Silver over any frame with ``amount`` and ``event_type``, other columns kept."""
     return feed.where(is_clean())
+
+
+# DuckDB statements over the input tables that state what these reports return.
+DAILY_SUMMARY_SQL = """
+SELECT CAST(timezone('UTC', event_ts) AS DATE) AS event_date, event_type,
+       count(*) AS event_count, round(sum(amount), 2) AS total_amount
+FROM event_rows
+WHERE amount > 0 AND event_type IS NOT NULL
+GROUP BY 1, 2
+"""
+
+SUMMARY_BY_KIND_SQL = """
+SELECT k.event_type, k.is_revenue, coalesce(s.n, 0) AS event_count, coalesce(s.t, 0.0) AS total_amount
+FROM event_kinds k
+LEFT JOIN (
+    SELECT event_type, count(*) AS n, round(sum(amount), 2) AS t
+    FROM event_rows WHERE amount > 0 AND event_type IS NOT NULL GROUP BY event_type
+) s ON s.event_type = k.event_type
+"""
+
+LATE_EVENTS_SQL = """
+SELECT CAST(timezone('UTC', event_ts) AS DATE) AS event_date, count(*) AS total_rows,
+       count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(event_ts) > 3600000000) AS late_rows,
+       CAST(floor(max(epoch_us(ingested_at) - epoch_us(event_ts)) / 1000000) AS BIGINT) AS max_lag_seconds
+FROM event_rows
+WHERE event_ts IS NOT NULL
+GROUP BY 1
+"""
+
+DAILY_USERS_SQL = """
+SELECT CAST(timezone('UTC', event_ts) AS DATE) AS event_date,
+       count(DISTINCT user_id) FILTER (WHERE event_type = 'view') AS viewers,
+       count(DISTINCT user_id) FILTER (WHERE event_type = 'click') AS clickers,
+       count(DISTINCT user_id) FILTER (WHERE event_type = 'purchase') AS buyers
+FROM event_rows
+WHERE amount > 0 AND event_type IS NOT NULL AND user_id IS NOT NULL AND event_ts IS NOT NULL
+GROUP BY 1
+"""
+
+USER_SUMMARY_SQL = """
+SELECT user_id, count(*) AS event_count, round(sum(amount), 2) AS total_amount
+FROM event_rows
+WHERE amount > 0 AND event_type IS NOT NULL
+GROUP BY user_id
+"""
+
+TOP_USERS_SQL = """
+WITH c AS (
+    SELECT user_id, count(*) AS event_count FROM event_rows
+    WHERE amount > 0 AND event_type IS NOT NULL AND user_id IS NOT NULL GROUP BY user_id
+), r AS (SELECT user_id, event_count, CAST(rank() OVER (ORDER BY event_count DESC) AS INTEGER) AS user_rank FROM c)
+SELECT * FROM r WHERE user_rank <= 10
+"""
