@@ -7,16 +7,22 @@ returns one row for each input row unless it says otherwise.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.decontamination import benchmark_passages
+from strata.llm.importance import quality_rules
+from strata.llm.licences import known_licences, licence_scan
 from strata.llm.line_runs import line_report
 from strata.llm.near_duplicates import near_duplicate_groups
 from strata.llm.packing import packed
+from strata.llm.pseudonyms import pseudonymise
 from strata.llm.quality import quality_scores
 from strata.llm.tokens import token_pieces
+from strata.llm.urls import judge_urls
+from strata.llm.warc import archived_pages, write_archives
 from strata.sources.tables import read_table
 
 
@@ -49,3 +55,33 @@ def pack_texts(documents: DataFrame, tokenizer_dir: str) -> DataFrame:
     """Pieces of ``documents`` with their place and a checksum of their token ids."""
     pieces = token_pieces(documents, tokenizer_dir).withColumn("ids_crc32", F.crc32("tokens")).drop("tokens")
     return packed(pieces)
+
+
+def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word statistics of every document and whether it reads like a trusted one."""
+    return quality_rules(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices and texts that every document holds."""
+    return licence_scan(read_table(spark, tables_dir, "documents"), known_licences(spark))
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as found in WARC archives that were just written from them."""
+    return archived_pages(spark, write_archives(read_table(spark, tables_dir, "pages")))
+
+
+def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with pseudonyms for personal values.
+
+    The key comes from the setting ``spark.strata.pseudonymKey``; without it
+    each run draws its own, and its pseudonyms cannot be reversed.
+    """
+    key = spark.conf.get("spark.strata.pseudonymKey", None)
+    return pseudonymise(read_table(spark, tables_dir, "documents"), key.encode() if key else secrets.token_bytes(32))
+
+
+def page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether every page's URL is allowed or blocked, and by which rule."""
+    return judge_urls(read_table(spark, tables_dir, "pages"))
