@@ -10,6 +10,8 @@ Python parser.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,11 +85,20 @@ def parse_lines(df: DataFrame, body: str = "body") -> DataFrame:
     ``event_type`` is absent, null or a string, whose ``amount`` is absent,
     null or a number and whose ``event_ts`` is absent, null or a string in the
     accepted time form; anything else is 'invalid'. Event fields are set only
-    for valid lines. The JSON text is parsed once per line, in its own
-    projection, and every check reads the parsed variant.
+    for valid lines.
+
+    The parser ignores what follows the first value of a text. Each line is
+    therefore parsed as the first entry of a list that ends with a random
+    mark, which is only found there if the line is exactly one value. Filters
+    do not move below the generator, so the text is parsed once per line.
     """
-    text = stripped_body(body)
-    parsed = df.withColumns({"_text": text, "_v": F.try_parse_json(text)})
+    text, mark = stripped_body(body), uuid.uuid4().hex
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{mark}"]')))
+    line = F.explode(F.array(F.struct(text.alias("text"), listed.alias("listed")))).alias("_line")
+    whole = F.try_variant_get("_line.listed", "$[1]", "string") == mark
+    parsed = df.select("*", line).withColumns(
+        {"_text": F.col("_line.text"), "_v": F.when(whole, F.try_variant_get("_line.listed", "$[0]", "variant"))}
+    ).drop("_line")
     v = F.col("_v")
     typed = parsed.withColumns(
         {

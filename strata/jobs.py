@@ -26,7 +26,7 @@ from strata.plans import medallion as flow
 from strata.plans import tables as tbl
 from strata.plans import views as vw
 from strata.sources.feed import read_bronze, read_feed, to_bronze
-from strata.sources.generator import DEFAULT_LABELS, generate_events, generate_fixed_events
+from strata.sources.generator import generate_events, generate_fixed_events
 from strata.sources.tables import read_table, stream_table
 from strata.streaming import feeds as stm
 
@@ -68,16 +68,6 @@ def _feed_bronze(tables_dir: str):
     return source
 
 
-def _known_labels(spark: SparkSession, tables_dir: str) -> list[str]:
-    """Generator labels: the default labels, in the order the event-kind list
-    gives them. The kind list is a short fixed table, so it is read on the
-    driver."""
-    kinds = read_table(spark, tables_dir, "event_kinds").select("event_type", "position").collect()
-    ordered = [r["event_type"] for r in sorted(kinds, key=lambda r: r["position"])]
-    labels = [k for k in ordered if k in DEFAULT_LABELS]
-    return labels or list(DEFAULT_LABELS)
-
-
 # --- layers ---------------------------------------------------------------
 
 
@@ -121,14 +111,14 @@ def raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Generate synthetic bronze and store it with its comment."""
     database, location = workspace(spark, "generated")
     tbl.create_database(spark, database, location)
-    bronze = generate_events(spark, labels=_known_labels(spark, tables_dir))
+    bronze = generate_events(spark)
     tbl.overwrite_table(spark, bronze, database, flow.BRONZE, med.BRONZE_COMMENT)
     return spark.table(tbl.qualified(database, flow.BRONZE))
 
 
 def raw_events_fixed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The repeatable generator: fixed amounts and anchor."""
-    return generate_fixed_events(spark, labels=_known_labels(spark, tables_dir))
+    return generate_fixed_events(spark)
 
 
 def medallion_stepwise(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -393,7 +383,10 @@ def amount_quantiles_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sample_events_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rep.stratified_sample(med.clean_events(read_bronze(spark, tables_dir)), "event_type", 0.01, seed=17)
+    """Each row is drawn by its place in the stored files, so that every run draws the same."""
+    place = ["_metadata.file_name", "_metadata.row_index"]
+    rows = rep.silver_of(read_table(spark, tables_dir, "event_rows").select("*", *place))
+    return to_bronze(rep.stratified_sample(rows, ["file_name", "row_index"], "event_type", 0.01, seed=17))
 
 
 def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -401,14 +394,12 @@ def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def events_summary_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fold the feed into the stored summary in three rounds (through January,
-    through February, then the rest), as a daily schedule would; each round
-    applies only the days after the stored mark."""
+    """Fold the feed into the stored summary in two rounds, as a schedule
+    would; the second continues after the last day of the first."""
     database, location = workspace(spark, "incremental")
     tbl.create_database(spark, database, location)
     feed = read_feed(spark, tables_dir)
-    for before in (dt.date(2024, 2, 1), dt.date(2024, 3, 1), None):
-        inc.fold_new_batches(spark, feed, database, before=before)
+    inc.fold_new_batches(spark, feed, database, before=FEED_SPLIT.date())
     inc.fold_new_batches(spark, feed, database)
     return inc.published_summary(spark, database)
 
@@ -549,22 +540,16 @@ def _definitions(spark: SparkSession, tables_dir: str):
     )
 
 
-def _reach(views: DataFrame, specs: DataFrame, catalog: DataFrame) -> DataFrame:
-    return gph.closure(gph.view_edges(gph.resolved_reads(views, specs, catalog)))
-
-
 def view_dependency_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     views, specs, catalog = _definitions(spark, tables_dir)
     reads = gph.resolved_reads(views, specs, catalog)
-    edges = gph.view_edges(reads)
-    reach = gph.closure(edges)
-    cycles = gph.cycle_members(reach).select("pipeline_id", "view")
-    return gph.dependency_levels(gph.view_keys(views, specs), edges, cycles)
+    return gph.dependency_levels(gph.view_keys(views, specs), gph.view_edges(reads))
 
 
 def view_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
     views, specs, catalog = _definitions(spark, tables_dir)
-    return gph.cycle_members(_reach(views, specs, catalog)).select(
+    edges = gph.view_edges(gph.resolved_reads(views, specs, catalog))
+    return gph.cycle_members(gph.cyclic_reach(gph.view_keys(views, specs), edges)).select(
         "pipeline_id", F.col("view").alias("view_name"), "group_size"
     )
 

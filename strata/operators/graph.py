@@ -118,24 +118,21 @@ def view_edges(reads: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def closure(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def closure(edges: DataFrame) -> DataFrame:
     """``(pipeline_id, view, upstream, depth)`` for every view reachable in
-    one or more hops, with the fewest hops."""
-    step = edges.select("pipeline_id", F.col("view").alias("_via"), F.col("upstream").alias("_next"))
+    one or more hops, with the fewest hops. Each round joins the known paths
+    with each other, which doubles their length, until no pair is new."""
     found = _checkpoint(edges.withColumn("depth", F.lit(1)))
-    frontier = found
-    for _ in range(max_rounds):
-        grown = (
-            frontier.join(step, (frontier["pipeline_id"] == step["pipeline_id"]) & (frontier["upstream"] == step["_via"]))
-            .select(frontier["pipeline_id"], frontier["view"], step["_next"].alias("upstream"), (frontier["depth"] + 1).alias("depth"))
-            .join(found.select("pipeline_id", "view", "upstream"), ["pipeline_id", "view", "upstream"], "left_anti")
-            .groupBy("pipeline_id", "view", "upstream")
-            .agg(F.min("depth").alias("depth"))
+    known, count = -1, found.count()
+    while count > known:
+        onward = found.select("pipeline_id", F.col("view").alias("upstream"), F.col("upstream").alias("_next"), F.col("depth").alias("_more"))
+        longer = found.join(onward, ["pipeline_id", "upstream"]).select(
+            "pipeline_id", "view", F.col("_next").alias("upstream"), (F.col("depth") + F.col("_more")).alias("depth")
         )
-        frontier = _checkpoint(grown)
-        if frontier.isEmpty():
-            break
-        found = _checkpoint(found.unionByName(frontier))
+        found = _checkpoint(
+            found.unionByName(longer).groupBy("pipeline_id", "view", "upstream").agg(F.min("depth").alias("depth"))
+        )
+        known, count = count, found.count()
     return found
 
 
@@ -154,35 +151,46 @@ def cycle_members(reach: DataFrame) -> DataFrame:
     return mutual.groupBy("pipeline_id", "view").agg(F.count(F.lit(1)).alias("group_size"))
 
 
-def dependency_levels(keys: DataFrame, edges: DataFrame, cycles: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """Refresh level of each view: 0 without view inputs, else one above its
-    deepest input. Views on a cycle, or reading one directly or not, get NULL."""
-    all_views = keys.select("pipeline_id", "view")
-    need = edges.groupBy("pipeline_id", "view").agg(F.count(F.lit(1)).alias("_needs"))
-    leveled = _checkpoint(
-        all_views.join(need, ["pipeline_id", "view"], "left_anti")
-        .join(cycles, ["pipeline_id", "view"], "left_anti")
-        .withColumn("level", F.lit(0))
-    )
-    current = leveled
-    for _ in range(max_rounds):
-        lv = leveled.select("pipeline_id", F.col("view").alias("upstream"), F.col("level").alias("_ul"))
-        ready = (
-            edges.join(lv, ["pipeline_id", "upstream"])
+def _leveled(keys: DataFrame, edges: DataFrame) -> DataFrame:
+    """Views with their refresh level, NULL on or above a cycle. Round by round,
+    the views whose last open input has just got its level get the next one."""
+    inputs = edges.groupBy("pipeline_id", "view").agg(F.count(F.lit(1)).alias("_open"))
+    state = keys.select("pipeline_id", "view").join(inputs, ["pipeline_id", "view"], "left").fillna(0, ["_open"])
+    state = _checkpoint(state.withColumn("level", F.when(F.col("_open") == 0, F.lit(0))))
+    level = 0
+    while not (done := state.where(F.col("level") == level)).isEmpty():
+        level += 1
+        closed = (
+            edges.join(done.select("pipeline_id", F.col("view").alias("upstream")), ["pipeline_id", "upstream"])
             .groupBy("pipeline_id", "view")
-            .agg(F.count(F.lit(1)).alias("_have"), F.max("_ul").alias("_max"))
-            .join(need, ["pipeline_id", "view"])
-            .where(F.col("_have") == F.col("_needs"))
-            .join(leveled.select("pipeline_id", "view"), ["pipeline_id", "view"], "left_anti")
-            .select("pipeline_id", "view", (F.col("_max") + 1).alias("level"))
+            .agg(F.count(F.lit(1)).alias("_closed"))
+        )
+        left = F.col("_open") - F.coalesce("_closed", F.lit(0))
+        state = _checkpoint(
+            state.join(closed, ["pipeline_id", "view"], "left").select(
+                "pipeline_id",
+                "view",
+                left.alias("_open"),
+                F.coalesce("level", F.when(left == 0, F.lit(level))).alias("level"),
+            )
         )
-        current = _checkpoint(ready)
-        if current.isEmpty():
-            break
-        leveled = _checkpoint(leveled.unionByName(current))
-    return all_views.join(leveled, ["pipeline_id", "view"], "left").select(
-        "pipeline_id", F.col("view").alias("view_name"), F.col("level").cast("int").alias("level")
+    return state.drop("_open")
+
+
+def dependency_levels(keys: DataFrame, edges: DataFrame) -> DataFrame:
+    """Refresh level of each view: 0 without view inputs, else one above its
+    deepest input. Views on a cycle, or reading one directly or not, get NULL."""
+    return _leveled(keys, edges).select("pipeline_id", F.col("view").alias("view_name"), F.col("level").cast("int").alias("level"))
+
+
+def cyclic_reach(keys: DataFrame, edges: DataFrame) -> DataFrame:
+    """The closure of only those edges that can be part of a cycle: the ones
+    between views without a level."""
+    stuck = _checkpoint(_leveled(keys, edges).where(F.col("level").isNull()).select("pipeline_id", "view"))
+    core = edges.join(stuck, ["pipeline_id", "view"], "left_semi").join(
+        stuck.withColumnRenamed("view", "upstream"), ["pipeline_id", "upstream"], "left_semi"
     )
+    return closure(core.select("pipeline_id", "view", "upstream"))
 
 
 def lineage(reads: DataFrame, reach: DataFrame) -> DataFrame:
@@ -241,7 +249,7 @@ def validate_definitions(views: DataFrame, specs: DataFrame, catalog: DataFrame,
     ).select("pipeline_id", F.col("view").alias("view_name"), F.lit(UNKNOWN_COLUMN).alias("problem"), F.col("ref").alias("subject"))
 
     if reach is None:
-        reach = closure(view_edges(reads))
+        reach = cyclic_reach(keys, view_edges(reads))
     cyc = reach.where(F.col("view") == F.col("upstream")).select(
         "pipeline_id", F.col("view").alias("view_name"), F.lit(CYCLE).alias("problem"), F.lit(None).cast("string").alias("subject")
     )

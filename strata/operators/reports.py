@@ -191,6 +191,7 @@ def amount_quantiles(silver: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 def stratified_sample(
     df: DataFrame,
+    row: list[str],
     by: str = "event_type",
     fraction: float = 0.01,
     seed: int = 17,
@@ -199,14 +200,16 @@ def stratified_sample(
     """Keep each row independently with its stratum's probability.
 
     Every stratum uses ``fraction`` unless ``fractions`` names its own. The
-    draw is a seeded per-row uniform, so the same seed over the same input
-    keeps the same rows; no stratum is collected or counted first.
+    draw is a hash of ``seed`` and the columns ``row`` that identify a stored
+    row, so the same seed keeps the same rows however Spark splits the files;
+    no stratum is collected or counted first.
     """
     p = F.lit(float(fraction))
     if fractions:
         lookup = F.create_map(*[x for k, v in fractions.items() for x in (F.lit(k), F.lit(float(v)))])
         p = F.coalesce(lookup[F.col(by)], p)
-    return df.where(F.rand(seed) < p)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *row), 11) / F.lit(float(1 << 53))
+    return df.where(draw < p)
 
 
 def silver_of(feed: DataFrame) -> DataFrame:

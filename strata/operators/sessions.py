@@ -5,13 +5,11 @@ to the previous event is at most ``gap_seconds``. The textbook plan (a window
 partitioned by user, ordered by time) sends all of a user's rows to one
 task; when one user holds a third of all rows that task is the job.
 
-Here each user's timeline is cut into fixed time chunks of ``chunk_seconds``
-and every row-level window is partitioned by (user, chunk), so a hot user is
-spread over as many tasks as it has active chunks. Only a per-chunk summary
-(first and last time, last session start inside the chunk) crosses chunk
-boundaries, through a window over chunks, which holds one row per active
-chunk rather than one per event. The result is exact: it equals the
-single-window definition.
+Here each user's timeline is cut into time chunks no longer than the gap, so
+all events of a chunk belong to one session. Each task first reduces its rows
+to the first time, last time and count of every chunk. Only these summaries
+are ordered by user, one row per active chunk, and joined into sessions. The
+result is exact: it equals the single-window definition.
 """
 
 from __future__ import annotations
@@ -35,61 +33,25 @@ def user_sessions(
     """One row per session: ``user_id, session_start, session_end, event_count``.
 
     Rows with a NULL user or time are left out; repeated rows count each time.
+    Chunks must not be longer than the gap.
     """
-    gap = gap_seconds * MICROS_PER_SECOND
-    t = F.col("_t")
-    rows = events.where(F.col(user).isNotNull() & F.col(ts).isNotNull()).select(
-        F.col(user).alias("user_id"), F.unix_micros(F.col(ts)).alias("_t")
-    )
-    rows = rows.withColumn("_chunk", floor_div(t, chunk_seconds * MICROS_PER_SECOND))
-
-    in_chunk = Window.partitionBy("user_id", "_chunk").orderBy("_t")
-    upto = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
-    prev = F.lag(t).over(in_chunk)
-    marked = rows.withColumn("_inner_start", F.when(prev.isNotNull() & (t - prev > F.lit(gap)), t))
-    marked = marked.withColumn("_last_inner", F.max("_inner_start").over(upto))
-
-    chunks = marked.groupBy("user_id", "_chunk").agg(
-        F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.max("_inner_start").alias("_last_inner_start")
+    if chunk_seconds > gap_seconds:
+        raise ValueError("a chunk longer than the gap could hold two sessions")
+    micros = F.unix_micros(F.col(ts))
+    chunks = (
+        events.where(F.col(user).isNotNull() & F.col(ts).isNotNull())
+        .groupBy(F.col(user).alias("user_id"), floor_div(micros, chunk_seconds * MICROS_PER_SECOND).alias("_chunk"))
+        .agg(F.min(micros).alias("_first"), F.max(micros).alias("_last"), F.count(F.lit(1)).alias("_events"))
     )
     by_chunk = Window.partitionBy("user_id").orderBy("_chunk")
-    before = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
-    prev_last = F.lag("_last").over(by_chunk)
-    chunks = chunks.withColumn(
-        "_opens", F.when(prev_last.isNull() | (F.col("_first") - prev_last > F.lit(gap)), F.col("_first"))
-    )
-    chunks = chunks.withColumn("_latest_start", F.coalesce("_last_inner_start", "_opens"))
-    chunks = chunks.withColumn("_carried", F.max("_latest_start").over(before))
-    entry = chunks.select("user_id", "_chunk", F.coalesce("_opens", "_carried").alias("_entry_start"))
-
-    assigned = marked.join(entry, ["user_id", "_chunk"]).select(
-        "user_id", "_t", F.coalesce("_last_inner", "_entry_start").alias("_start")
+    before = F.lag("_last").over(by_chunk)
+    opens = F.when(before.isNull() | (F.col("_first") - before > gap_seconds * MICROS_PER_SECOND), F.col("_first"))
+    started = chunks.withColumn("_opens", opens).withColumn(
+        "_start", F.max("_opens").over(by_chunk.rowsBetween(Window.unboundedPreceding, 0))
     )
-    return assigned.groupBy("user_id", "_start").agg(
-        F.max("_t").alias("_end"), F.count(F.lit(1)).alias("event_count")
-    ).select(
+    return started.groupBy("user_id", "_start").agg(F.max("_last").alias("_end"), F.sum("_events").alias("event_count")).select(
         "user_id",
         F.timestamp_micros("_start").alias("session_start"),
         F.timestamp_micros("_end").alias("session_end"),
         "event_count",
     )
-
-
-def user_sessions_single_window(
-    events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, user: str = "user_id", ts: str = "event_ts"
-) -> DataFrame:
-    """The direct definition with one window per user; exact but not
-    skew-safe. Kept as the brute-force check for :func:`user_sessions`."""
-    gap = gap_seconds * MICROS_PER_SECOND
-    rows = events.where(F.col(user).isNotNull() & F.col(ts).isNotNull()).select(
-        F.col(user).alias("user_id"), F.unix_micros(F.col(ts)).alias("_t")
-    )
-    w = Window.partitionBy("user_id").orderBy("_t")
-    prev = F.lag("_t").over(w)
-    flagged = rows.withColumn("_new", F.when(prev.isNull() | (F.col("_t") - prev > F.lit(gap)), 1).otherwise(0))
-    numbered = flagged.withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy("user_id", "_sid").agg(
-        F.timestamp_micros(F.min("_t")).alias("session_start"),
-        F.timestamp_micros(F.max("_t")).alias("session_end"),
-        F.count(F.lit(1)).alias("event_count"),
-    ).drop("_sid")

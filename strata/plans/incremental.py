@@ -1,16 +1,13 @@
 """Keep the gold summary current by folding in new batches.
 
 A batch is the feed rows of one UTC day of ``ingested_at``; days arrive in
-order. The summary is stored unrounded as ``(event_type, event_count,
-sum_amount)`` and every row of the stored table also carries
-``applied_through``, the last day folded in, with one marker row (NULL type,
-which silver never has) so the mark exists before any type does. A fold
-takes the days after the mark, cleans and aggregates them per type in one
-pass, adds them to the stored counts and sums (a full outer join on type),
-and replaces the table with the new rows and the new mark in a single staged
-swap. State and mark therefore change together: a crash before the swap
-leaves both as they were, and a restart folds in exactly the days after the
-mark. The published summary rounds the sum once, at output.
+order, but the last one may still be growing. The stored table has one
+unrounded partial summary per ingest day and type, and a row without a type
+for the rows that cleaning drops, so every day is on record. A fold computes
+the last stored day and all later ones anew and replaces these days whole, in
+a single staged swap: rows that arrived since then are counted, and repeating
+a fold after a crash changes nothing. The published summary adds the days up
+and rounds the sum once.
 """
 
 from __future__ import annotations
@@ -21,16 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.events import is_clean, utc_date
-from strata.plans.tables import create_database, overwrite_table, qualified, table_exists
+from strata.plans.tables import create_database, ensure_checkpoint_dir, overwrite_table, qualified, table_exists
 
 STATE_TABLE = "summary_state"
-STATE_SCHEMA = "event_type string, event_count bigint, sum_amount double, applied_through date"
+STATE_SCHEMA = "ingest_day date, event_type string, event_count bigint, sum_amount double"
 
 
 def _state(spark: SparkSession, database: str) -> DataFrame:
     create_database(spark, database)
     if not table_exists(spark, database, STATE_TABLE):
-        spark.createDataFrame([(None, 0, None, None)], STATE_SCHEMA).write.format("parquet").saveAsTable(
+        spark.createDataFrame([], STATE_SCHEMA).write.format("parquet").saveAsTable(
             qualified(database, STATE_TABLE)
         )
     return spark.table(qualified(database, STATE_TABLE))
@@ -38,42 +35,38 @@ def _state(spark: SparkSession, database: str) -> DataFrame:
 
 def applied_through(spark: SparkSession, database: str) -> dt.date | None:
     """The last ingest day folded into the stored summary."""
-    return _state(spark, database).agg(F.max("applied_through").alias("m")).first()["m"]
+    return _state(spark, database).agg(F.max("ingest_day").alias("m")).first()["m"]
 
 
 def fold_new_batches(spark: SparkSession, feed: DataFrame, database: str, before: dt.date | None = None) -> int:
-    """Fold every ingest day after the stored mark (and, if given, before
-    ``before``) into the summary; returns the number of days folded."""
+    """Bring the last stored ingest day and all later ones (if given, before
+    ``before``) up to date; returns how many days that were."""
     state = _state(spark, database)
     mark = applied_through(spark, database)
-    dated = feed.withColumn("_batch", utc_date("ingested_at"))
+    dated = feed.withColumn("ingest_day", utc_date("ingested_at"))
     if mark is not None:
-        dated = dated.where(F.col("_batch") > F.lit(mark))
+        dated = dated.where(F.col("ingest_day") >= F.lit(mark))
     if before is not None:
-        dated = dated.where(F.col("_batch") < F.lit(before))
-    span = dated.agg(F.max("_batch").alias("last"), F.count_distinct("_batch").alias("days")).first()
-    if span["last"] is None:
-        return 0
-    delta = (
-        dated.where(is_clean())
-        .groupBy("event_type")
-        .agg(F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_s"))
-    )
-    merged = state.drop("applied_through").join(delta, "event_type", "full_outer").select(
-        "event_type",
-        (F.coalesce("event_count", F.lit(0)) + F.coalesce("_n", F.lit(0))).cast("bigint").alias("event_count"),
-        F.when(F.col("sum_amount").isNull(), F.col("_s"))
-        .when(F.col("_s").isNull(), F.col("sum_amount"))
-        .otherwise(F.col("sum_amount") + F.col("_s"))
-        .alias("sum_amount"),
-        F.lit(span["last"]).alias("applied_through"),
+        dated = dated.where(F.col("ingest_day") < F.lit(before))
+    ensure_checkpoint_dir(spark)
+    fresh = (
+        dated.withColumn("event_type", F.when(is_clean(), F.col("event_type")))
+        .groupBy("ingest_day", "event_type")
+        .agg(F.count(F.lit(1)).alias("event_count"), F.sum("amount").alias("sum_amount"))
+        .checkpoint()
     )
-    overwrite_table(spark, merged, database, STATE_TABLE)
-    return int(span["days"])
+    days = fresh.select("ingest_day").distinct()
+    count = days.count()
+    if count:
+        overwrite_table(spark, state.join(days, "ingest_day", "left_anti").select(fresh.columns).unionByName(fresh), database, STATE_TABLE)
+    return count
 
 
 def published_summary(spark: SparkSession, database: str) -> DataFrame:
     """The stored summary, one row per type, with the sum rounded once."""
-    return _state(spark, database).where(F.col("event_type").isNotNull()).select(
-        "event_type", "event_count", F.round("sum_amount", 2).alias("total_amount")
+    return (
+        _state(spark, database)
+        .where(F.col("event_type").isNotNull())
+        .groupBy("event_type")
+        .agg(F.sum("event_count").alias("event_count"), F.round(F.sum("sum_amount"), 2).alias("total_amount"))
     )

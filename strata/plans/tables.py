@@ -3,9 +3,9 @@
 A stored table is replaced whole on every write. ``saveAsTable`` in overwrite
 mode drops the old table before the new rows exist, so a failed write would
 lose it; :func:`overwrite_table` instead writes a uniquely named staging
-table next to it and swaps it in only after the write succeeded. The swap is
-two catalog operations: brief, not atomic, and it assumes one writer per
-table.
+table next to it and swaps it in only after the write succeeded. The swap
+takes two renames and assumes one writer per table; after a crash between
+them :func:`restore_table`, or the next overwrite, brings the old table back.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 STAGING_MARK = "__staging_"
+ASIDE_MARK = "__aside"
 
 
 def _quote(identifier: str) -> str:
@@ -86,7 +87,7 @@ def database_state(spark: SparkSession, database: str) -> tuple[str, bool, int]:
     exists = spark.catalog.databaseExists(name)
     count = 0
     if exists:
-        count = sum(1 for t in spark.catalog.listTables(name) if STAGING_MARK not in t.name and not t.isTemporary)
+        count = sum(1 for t in spark.catalog.listTables(name) if STAGING_MARK not in t.name and ASIDE_MARK not in t.name and not t.isTemporary)
     return name, exists, count
 
 
@@ -130,12 +131,11 @@ def overwrite_table(
 ) -> int | None:
     """Replace ``database.table`` with the rows and schema of ``df``.
 
-    The rows go to a staging table first; only after that write succeeded is
-    the old table dropped and the staging table renamed into place. A failed
-    write therefore leaves the previous table intact, and a retry starts
-    clean. A table re-registered from its files (external) is rewritten at
-    its own location from the finished staging copy. The comment is set after
-    every swap. With ``observe``, the number of rows written is measured
+    The rows go to a staging table first; only after that write succeeded does
+    it take the place of the old table, which is dropped last. A failed write
+    or swap therefore leaves the previous table intact, and a retry starts
+    clean. The files of a table re-registered from them (external) stay where
+    they are and the new ones go next to them. The comment is set after every swap. With ``observe``, the number of rows written is measured
     during the write itself and returned.
     """
     staging = f"{table}{STAGING_MARK}{uuid.uuid4().hex[:8]}"
@@ -148,6 +148,11 @@ def overwrite_table(
     writer = df.write.mode("error").format("parquet")
     if bucket_by is not None:
         writer = writer.bucketBy(bucket_by[0], bucket_by[1]).sortBy(bucket_by[1])
+    restore_table(spark, database, table)
+    if table_exists(spark, database, table):
+        kind, location = _table_meta(spark, database, table)
+        if kind is not None and kind.upper() == "EXTERNAL" and location:
+            writer = writer.option("path", f"{location}-{uuid.uuid4().hex[:8]}")
     try:
         writer.saveAsTable(qualified(database, staging))
     except Exception:
@@ -155,23 +160,44 @@ def overwrite_table(
         raise
     rows = int(observation.get["rows"]) if observation is not None else None
 
-    target = qualified(database, table)
-    if table_exists(spark, database, table):
-        kind, location = _table_meta(spark, database, table)
-        if kind is not None and kind.upper() == "EXTERNAL" and location:
-            rewriter = spark.table(qualified(database, staging)).write.mode("overwrite").format("parquet")
-            if bucket_by is not None:
-                rewriter = rewriter.bucketBy(bucket_by[0], bucket_by[1]).sortBy(bucket_by[1])
-            rewriter.option("path", location).saveAsTable(target)
-            spark.sql(f"DROP TABLE IF EXISTS {qualified(database, staging)}")
-            set_comment(spark, database, table, comment)
-            return rows
-        spark.sql(f"DROP TABLE {target}")
-    spark.sql(f"ALTER TABLE {qualified(database, staging)} RENAME TO {target}")
+    _swap(spark, database, staging, table)
     set_comment(spark, database, table, comment)
     return rows
 
 
+def _rename(spark: SparkSession, database: str, old: str, new: str) -> None:
+    spark.sql(f"ALTER TABLE {qualified(database, old)} RENAME TO {qualified(database, new)}")
+
+
+def _swap(spark: SparkSession, database: str, staging: str, table: str) -> None:
+    """Put the finished staging table in the place of ``table``. The old table
+    is set aside first and dropped last; if the new one cannot take its place,
+    the old one returns to it."""
+    aside = f"{table}{ASIDE_MARK}"
+    replaced = table_exists(spark, database, table)
+    if replaced:
+        _rename(spark, database, table, aside)
+    try:
+        _rename(spark, database, staging, table)
+    except Exception:
+        restore_table(spark, database, table)
+        raise
+    if replaced:
+        spark.sql(f"DROP TABLE {qualified(database, aside)}")
+
+
+def restore_table(spark: SparkSession, database: str, table: str) -> None:
+    """Finish or undo a swap that a crash cut short: a table set aside returns
+    to its name if nothing has taken its place, and is dropped otherwise."""
+    aside = f"{table}{ASIDE_MARK}"
+    if not table_exists(spark, database, aside):
+        return
+    if table_exists(spark, database, table):
+        spark.sql(f"DROP TABLE {qualified(database, aside)}")
+    else:
+        _rename(spark, database, aside, table)
+
+
 def reattach_table(spark: SparkSession, database: str, table: str, location: str, comment: str | None = None) -> None:
     """Register stored Parquet files as ``database.table`` again, e.g. after a
     driver restart with an empty catalog. The schema is read from the files."""

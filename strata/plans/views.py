@@ -284,7 +284,7 @@ def refresh(
         unknown = [s for s in selected if pipeline.local_name(s) is None]
         if unknown:
             raise ValueError(f"unknown views in selection: {unknown}")
-        selected = [pipeline.local_name(s) for s in selected] or None
+        selected = [pipeline.local_name(s) for s in selected]
     due = {v.name for v in pipeline.views} if selected is None else set(selected)
 
     run_params = dict(params or {})

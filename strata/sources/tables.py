@@ -31,6 +31,8 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
     reader = spark.readStream.format("parquet").schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path) or "://" in path:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(location).isDirectory():
         return reader.load(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).load(os.path.dirname(path) or ".")

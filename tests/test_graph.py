@@ -47,7 +47,7 @@ def test_closure_cycles_and_levels(spark):
     assert depth[(2, "c", "a")] == 2 and depth[(2, "a", "a")] == 2 and depth[(2, "s", "s")] == 1
     cycles = {(r[0], r[1]): r[2] for r in gph.cycle_members(reach).collect()}
     assert cycles == {(2, "a"): 2, (2, "b"): 2, (2, "s"): 1}
-    levels = {(r[0], r[1]): r[2] for r in gph.dependency_levels(gph.view_keys(views, specs), edges, gph.cycle_members(reach).select("pipeline_id", "view")).collect()}
+    levels = {(r[0], r[1]): r[2] for r in gph.dependency_levels(gph.view_keys(views, specs), edges).collect()}
     assert levels[(1, "raw")] == 0 and levels[(1, "clean")] == 1 and levels[(1, "gold")] == 2
     assert levels[(2, "a")] is None and levels[(2, "c")] is None and levels[(2, "dup")] is None
     assert (9, "ghost") not in levels
@@ -91,3 +91,17 @@ def test_orphans_selection_and_settings(spark):
     specs2 = spark.createDataFrame(spec_rows, "pipeline_id bigint, conf_keys array<string>, conf_values array<string>")
     got = {r[0]: r[1] for r in gph.shuffle_setting(specs2).collect()}
     assert got == {1: 64, 2: 16, 3: None, 4: None, 5: None, 6: None}
+
+
+def test_long_chain_with_a_cycle_in_the_middle(spark):
+    chain = [(1, f"v{i}", f"v{i - 1}") for i in range(1, 40)]
+    loop = [(2, "a", "b"), (2, "b", "a"), (2, "a", "source"), (2, "above", "b"), (2, "top", "above")]
+    edges = spark.createDataFrame(chain + loop, "pipeline_id int, view string, upstream string")
+    keys = edges.select("pipeline_id", "view").union(edges.select("pipeline_id", "upstream")).distinct()
+    levels = {(r[0], r[1]): r[2] for r in gph.dependency_levels(keys, edges).collect()}
+    assert all(levels[1, f"v{i}"] == i for i in range(40))
+    assert levels[2, "source"] == 0 and {levels[2, v] for v in ("a", "b", "above", "top")} == {None}
+    members = gph.cycle_members(gph.cyclic_reach(keys, edges)).collect()
+    assert sorted(tuple(r) for r in members) == [(2, "a", 2), (2, "b", 2)]
+    depth = {(r[1], r[2]): r[3] for r in gph.closure(edges.where("pipeline_id = 1")).collect()}
+    assert len(depth) == 40 * 39 // 2 and depth["v39", "v0"] == 39

@@ -146,3 +146,11 @@ def test_file_quality_counts_add_up(spark):
     assert q["valid_lines"] + q["invalid_lines"] + q["blank_lines"] == q["total_lines"]
     assert lnd.landed_bronze(lnd.classify_lines(df)).count() == 4
     assert lnd.landed_rejects(lnd.classify_lines(df)).where(F.col("line_no") == 4).count() == 1
+
+
+def test_text_after_the_object_is_invalid(spark):
+    bodies = ['{"id":1}', ' {"id":1} ', '{"id":1} garbage', '{"id":1}{"id":2}', '{"id":1}]', '{"id":1},{"id":2}', '{"id":1},"x"', "", "[]"]
+    rows = parse_lines(spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "n int, body string")).orderBy("n")
+    assert [r["line_kind"] for r in rows.collect()] == ["valid"] * 2 + ["invalid"] * 5 + ["blank", "invalid"]
+    plan = rows.where("line_kind = 'valid'")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("parse_json") + plan.lower().count("parsejson") <= 1

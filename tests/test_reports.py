@@ -1,11 +1,16 @@
 import datetime as dt
 import random
 
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from strata.operators import flowlog as flg
 from strata.operators import reports as rep
 from strata.operators import sessions as ses
+from strata.plans import incremental as inc
+from strata.plans.tables import drop_database, unique_name
+from strata.sources.feed import read_feed
 
 BASE = dt.datetime(2024, 1, 1)
 EVENTS_SCHEMA = "user_id bigint, event_ts timestamp"
@@ -15,6 +20,25 @@ def _sorted(df):
     return sorted(tuple(r) for r in df.collect())
 
 
+def user_sessions_single_window(
+    events, gap_seconds = 1800, user = "user_id", ts = "event_ts"
+):
+    """The direct definition, with one window per user."""
+    gap = gap_seconds * 1_000_000
+    rows = events.where(F.col(user).isNotNull() & F.col(ts).isNotNull()).select(
+        F.col(user).alias("user_id"), F.unix_micros(F.col(ts)).alias("_t")
+    )
+    w = Window.partitionBy("user_id").orderBy("_t")
+    prev = F.lag("_t").over(w)
+    flagged = rows.withColumn("_new", F.when(prev.isNull() | (F.col("_t") - prev > F.lit(gap)), 1).otherwise(0))
+    numbered = flagged.withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("user_id", "_sid").agg(
+        F.timestamp_micros(F.min("_t")).alias("session_start"),
+        F.timestamp_micros(F.max("_t")).alias("session_end"),
+        F.count(F.lit(1)).alias("event_count"),
+    ).drop("_sid")
+
+
 def test_sessions_match_single_window_definition(spark):
     rng = random.Random(5)
     rows = []
@@ -28,10 +52,17 @@ def test_sessions_match_single_window_definition(spark):
             rows.append((user, BASE + dt.timedelta(seconds=rng.randint(0, 200_000))))
     rows += [(2, BASE), (2, BASE), (None, BASE), (3, None)]
     df = spark.createDataFrame(rows, EVENTS_SCHEMA)
-    expected = _sorted(ses.user_sessions_single_window(df))
-    for chunk in (60, 600, 7200):
+    expected = _sorted(user_sessions_single_window(df))
+    for chunk in (60, 600, 1800):
         assert _sorted(ses.user_sessions(df, chunk_seconds=chunk)) == expected
     assert sum(r[3] for r in expected) == len(rows) - 2
+    with pytest.raises(ValueError):
+        ses.user_sessions(df, chunk_seconds=7200)
+
+
+def test_sessions_scan_once_and_shuffle_twice(spark, sf001):
+    plan = ses.user_sessions(read_feed(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and plan.count("Exchange hashpartitioning") == 2
 
 
 def test_top_users_ranks_with_ties(spark):
@@ -110,15 +141,37 @@ def test_quantiles_within_rank_bound(spark):
         assert any(abs(k - target) <= 0.01 * n for k in ranks)
 
 
-def test_stratified_sample_is_reproducible_and_bounded(spark):
-    rows = [(i, "a" if i % 3 else "b", 1.0) for i in range(60_000)]
-    df = spark.createDataFrame(rows, "id bigint, event_type string, amount double").repartition(4, "id")
-    first = rep.stratified_sample(df, fraction=0.01, seed=3)
-    second = rep.stratified_sample(df, fraction=0.01, seed=3)
-    assert _sorted(first) == _sorted(second)
-    per_type = {r[0]: r[1] for r in first.groupBy("event_type").count().collect()}
-    for t, n in (("a", 40_000), ("b", 20_000)):
-        assert abs(per_type[t] - 0.01 * n) <= 4 * (0.01 * n) ** 0.5 + 3
+def test_stratified_sample_is_reproducible_and_bounded(spark, scratch_dir):
+    rows = [(i // 2, "a" if i % 3 else "b", 1.0) for i in range(60_000)]
+    spark.createDataFrame(rows, "id bigint, event_type string, amount double").repartition(3).write.parquet(f"{scratch_dir}/rows")
+    samples = []
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("128m", "20k"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            stored = spark.read.parquet(f"{scratch_dir}/rows").select("*", "_metadata.file_name", "_metadata.row_index")
+            samples.append(_sorted(rep.stratified_sample(stored, ["file_name", "row_index"], fraction=0.01, seed=3)))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert samples[0] == samples[1]
+    for kind, n in (("a", 40_000), ("b", 20_000)):
+        assert abs(sum(r[1] == kind for r in samples[0]) - 0.01 * n) <= 4 * (0.01 * n) ** 0.5 + 3
+    ids = [r[0] for r in samples[0]]
+    assert len(set(ids)) > 0.9 * len(ids)  # the two rows of an id are drawn independently
+
+
+def test_incremental_summary_counts_rows_that_arrive_later(spark):
+    at = lambda day, hour: dt.datetime(2024, 1, day, hour)
+    schema = "event_type string, amount double, ingested_at timestamp"
+    first = [("view", 1.0, at(1, 1)), ("view", 2.5, at(2, 1)), (None, 1.0, at(2, 2))]
+    later = [*first, ("view", 4.0, at(2, 9)), ("click", -1.0, at(3, 1)), ("click", 3.0, at(4, 1))]
+    database = unique_name("incremental_case")
+    assert inc.fold_new_batches(spark, spark.createDataFrame(first, schema), database) == 2
+    assert _sorted(inc.published_summary(spark, database)) == [("view", 2, 3.5)]
+    for days in (3, 1):  # the second fold repeats the last day and changes nothing
+        assert inc.fold_new_batches(spark, spark.createDataFrame(later, schema), database) == days
+        assert _sorted(inc.published_summary(spark, database)) == [("click", 1, 3.0), ("view", 3, 7.5)]
+    drop_database(spark, database)
 
 
 def test_daily_users_and_late_report(spark):

@@ -183,3 +183,29 @@ def test_database_create_and_drop_are_repeatable(spark, scratch_dir):
     tbl.drop_database(spark, db)
     tbl.drop_database(spark, db)
     assert tbl.database_state(spark, db) == (db, False, 0)
+
+
+def test_old_table_survives_a_swap_that_fails(spark, monkeypatch):
+    from strata.plans import tables as tbl
+
+    database = tbl.unique_name("swap_case")
+    tbl.create_database(spark, database)
+    tbl.overwrite_table(spark, spark.range(3), database, "t")
+    rename = tbl._rename
+
+    def fail(spark, database, old, new):
+        if tbl.STAGING_MARK in old:
+            raise RuntimeError("lost the catalog")
+        rename(spark, database, old, new)
+
+    monkeypatch.setattr(tbl, "_rename", fail)
+    with pytest.raises(RuntimeError):
+        tbl.overwrite_table(spark, spark.range(5), database, "t")
+    assert spark.table(f"{database}.t").count() == 3
+    monkeypatch.undo()
+    rename(spark, database, "t", f"t{tbl.ASIDE_MARK}")  # a crash between the two renames
+    tbl.restore_table(spark, database, "t")
+    assert spark.table(f"{database}.t").count() == 3
+    tbl.overwrite_table(spark, spark.range(5), database, "t")
+    assert spark.table(f"{database}.t").count() == 5
+    tbl.drop_database(spark, database)
