@@ -35,8 +35,8 @@ def hashed_ngrams(tokens: str) -> Column:
     return F.concat(F.transform(tokens, lambda token: F.pmod(F.hash(token), F.lit(BUCKETS))), F.transform(tokens, pair))
 
 
-def bucket_weights(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """One row with the log-likelihood ratio of every bucket, in their order.
+def bucket_weights(documents: DataFrame, labels: DataFrame) -> Column:
+    """The log-likelihood ratio of every bucket, in their order, as a constant.
 
     All documents count for the corpus. The trusted side is up to
     ``TRUSTED_ROWS`` documents that ``labels`` calls good, picked by a hash.
@@ -60,7 +60,8 @@ def bucket_weights(documents: DataFrame, labels: DataFrame) -> DataFrame:
         good = (row["trusted"] + 1) / (F.col("total.trusted") + BUCKETS)
         return F.log(good) - F.log((row["seen"] + 1) / (F.col("total.seen") + BUCKETS))
 
-    return filled.agg(total, table).select(F.transform("buckets", ratio).alias("weights"))
+    weights = filled.agg(total, table).select(F.transform("buckets", ratio).alias("weights")).first()["weights"]
+    return F.split(F.lit(" ".join(map(repr, weights))), " ").cast("array<double>")
 
 
 def quality_rules(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def quality_rules(documents: DataFrame, labels: DataFrame) -> DataFrame:
     no words and fails. Without trusted documents the ratio rejects nothing.
     Other columns are ignored.
     """
-    weights = bucket_weights(documents, labels).scalar()
+    weights = bucket_weights(documents, labels)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = documents.select("doc_id", text.alias("text"))
     rows = rows.select("doc_id", "text", words_of(F.col("text")).alias("words"), tokens_of(F.col("text")).alias("tokens"))
@@ -94,7 +95,7 @@ def quality_rules(documents: DataFrame, labels: DataFrame) -> DataFrame:
     covered = F.transform("repeats", lambda at, i: F.least(F.lit(3), F.coalesce(F.get("repeats", i + 1) - at, F.lit(3))))
 
     lines = F.filter(F.split("text", "\n", -1), lambda line: F.length(F.btrim(line, F.lit(SPACES))) > 0)
-    rows = rows.withColumns({"lines": lines, "weights": weights})
+    rows = rows.withColumn("lines", lines)
     add = lambda total, value: total + value
     measured = rows.select(
         "doc_id",
@@ -103,7 +104,7 @@ def quality_rules(documents: DataFrame, labels: DataFrame) -> DataFrame:
         (F.char_length("text") - F.char_length(F.translate("text", SYMBOLS, ""))).cast("bigint").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
         F.aggregate(covered, F.lit(0), add).cast("bigint").alias("n_repeat_words"),
-        (F.aggregate("ngrams", F.lit(0.0), lambda total, b: total + F.get("weights", b)) / F.greatest(F.size("ngrams"), F.lit(1))).alias("ratio"),
+        (F.aggregate("ngrams", F.lit(0.0), lambda total, b: total + F.get(weights, b)) / F.greatest(F.size("ngrams"), F.lit(1))).alias("ratio"),
     )
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return measured.select(
