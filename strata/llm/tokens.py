@@ -6,6 +6,7 @@ import os
 import re
 from base64 import b64decode
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,11 +38,14 @@ def encoder(folder: str) -> Callable[[str], list[int]]:
         for name, split in (("usual", SPLIT), ("single", SPLIT_SINGLE))
     )
     spaces = re.compile(r"\s\s").search
-    full = Tokenizer.from_file(os.path.join(folder, f"{VOCABULARY}.json"))
+
+    @cache
+    def full() -> Tokenizer:
+        return Tokenizer.from_file(os.path.join(folder, f"{VOCABULARY}.json"))
 
     def encode(text: str) -> list[int]:
         if SPECIAL in text:
-            return full.encode(text, add_special_tokens=False).ids
+            return full().encode(text, add_special_tokens=False).ids
         return (usual if spaces(text) else single).encode_ordinary(text)
 
     return encode
