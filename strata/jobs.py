@@ -389,6 +389,10 @@ def sample_events_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return to_bronze(rep.stratified_sample(rows, ["file_name", "row_index"], "event_type", 0.01, seed=17))
 
 
+def conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.conversion_funnel(read_feed(spark, tables_dir))
+
+
 def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ses.user_sessions(read_feed(spark, tables_dir))
 

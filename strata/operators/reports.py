@@ -217,6 +217,31 @@ def silver_of(feed: DataFrame) -> DataFrame:
     return feed.where(is_clean())
 
 
+def conversion_funnel(feed: DataFrame) -> DataFrame:
+    """Users by the UTC day of their first view: how many there are, how many
+    clicked later than that view, and how many bought later than such a click.
+
+    Counts cleaned events with a user and a time; events at the same instant
+    are not later. One row per day on which a user entered.
+    """
+    rows = silver_of(feed).where("user_id is not null and event_ts is not null").select("user_id", "event_type", "event_ts")
+    users = rows.groupBy("user_id").agg(
+        F.min(F.when(F.col("event_type") == "view", F.col("event_ts"))).alias("viewed"),
+        F.max(F.when(F.col("event_type") == "purchase", F.col("event_ts"))).alias("last_purchase"),
+    ).where("viewed is not null")
+    clicks = rows.where("event_type = 'click'").join(users.select("user_id", "viewed"), "user_id").where("event_ts > viewed")
+    clicks = clicks.groupBy("user_id").agg(F.min("event_ts").alias("clicked"))
+    return (
+        users.join(clicks, "user_id", "left")
+        .groupBy(utc_date("viewed").alias("first_view_date"))
+        .agg(
+            F.count(F.lit(1)).alias("viewers"),
+            F.count("clicked").alias("clickers"),
+            F.count_if(F.col("last_purchase") > F.col("clicked")).alias("buyers"),
+        )
+    )
+
+
 # DuckDB statements over the input tables that state what these reports return.
 DAILY_SUMMARY_SQL = """
 SELECT CAST(timezone('UTC', event_ts) AS DATE) AS event_date, event_type,
@@ -268,3 +293,20 @@ WITH c AS (
 ), r AS (SELECT user_id, event_count, CAST(rank() OVER (ORDER BY event_count DESC) AS INTEGER) AS user_rank FROM c)
 SELECT * FROM r WHERE user_rank <= 10
 """
+
+FUNNEL_SQL = """
+WITH silver AS (
+    SELECT user_id, event_type, event_ts FROM event_rows
+    WHERE amount > 0 AND event_type IS NOT NULL AND user_id IS NOT NULL AND event_ts IS NOT NULL
+), entered AS (
+    SELECT user_id, min(event_ts) AS viewed FROM silver WHERE event_type = 'view' GROUP BY user_id
+), clicked AS (
+    SELECT e.user_id, min(s.event_ts) AS clicked FROM entered e JOIN silver s USING (user_id)
+    WHERE s.event_type = 'click' AND s.event_ts > e.viewed GROUP BY e.user_id
+)
+SELECT CAST(timezone('UTC', viewed) AS DATE) AS first_view_date, count(*) AS viewers, count(clicked) AS clickers,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM silver p WHERE p.user_id = e.user_id
+                                      AND p.event_type = 'purchase' AND p.event_ts > c.clicked)) AS buyers
+FROM entered e LEFT JOIN clicked c USING (user_id)
+GROUP BY 1
+"""

@@ -185,3 +185,16 @@ def test_daily_users_and_late_report(spark):
     assert users == {BASE.date(): (1, 1, 0), (BASE + dt.timedelta(days=1)).date(): (0, 0, 0)}
     lateness = {r[0]: tuple(r[1:]) for r in rep.late_event_report(df).collect()}
     assert lateness[BASE.date()] == (4, 1, 7200)
+
+
+def test_conversion_funnel(spark):
+    at = lambda day, hour: dt.datetime(2024, 1, day, hour)
+    rows = [
+        (1, "view", 1.0, at(1, 1)), (1, "click", 1.0, at(1, 2)), (1, "purchase", 1.0, at(2, 1)), (1, "purchase", 1.0, at(2, 1)),
+        (2, "view", 1.0, at(1, 5)), (2, "click", 1.0, at(1, 5)), (2, "purchase", 1.0, at(1, 6)),  # the click is not later
+        (3, "view", 1.0, at(2, 1)), (3, "purchase", 1.0, at(2, 2)), (3, "click", 1.0, at(2, 3)),
+        (4, "view", 0.0, at(2, 1)), (5, "click", 1.0, at(2, 1)), (None, "view", 1.0, at(3, 1)), (6, "view", 1.0, None),
+    ]
+    feed = spark.createDataFrame(rows, "user_id bigint, event_type string, amount double, event_ts timestamp")
+    days = [(str(r[0]), *r[1:]) for r in rep.conversion_funnel(feed).orderBy("first_view_date").collect()]
+    assert days == [("2024-01-01", 2, 1, 1), ("2024-01-02", 1, 1, 0)]
