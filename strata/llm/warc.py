@@ -51,15 +51,22 @@ def payload_chunks(pages: DataFrame, size: int = CHUNK_BYTES) -> DataFrame:
     types = [pa.int64(), pa.int64(), pa.string(), pa.int32(), pa.binary(), pa.int64(), pa.string(), pa.bool_()]
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, held = [], 0
+        batch_of = lambda rows: pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(zip(*rows), types)], names)
         for batch in batches:
-            for record, page, url, html in zip(*batch.columns):
+            for record, page, url, html in zip(*(batch.column(i).to_pylist() for i in range(3)), batch.column(3)):
                 payload = html.as_py() or b""
                 digest, total = hashlib.sha1(), 0
                 for number, data in enumerate(cuts(payload, size)):
                     digest.update(data)
                     total += len(data)
-                    row = [record.as_py(), page.as_py(), url.as_py(), number, data, total, digest.hexdigest(), total == len(payload)]
-                    yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], names)
+                    rows.append((record, page, url, number, data, total, digest.hexdigest(), total == len(payload)))
+                    held += len(data)
+                    if held >= size:
+                        yield batch_of(rows)
+                        rows, held = [], 0
+        if rows:
+            yield batch_of(rows)
 
     rows = pages.select(
         F.monotonically_increasing_id().alias("record"), F.col("page_id").cast("bigint"), F.col("url").cast("string"), F.col("html").cast("string").cast("binary")
