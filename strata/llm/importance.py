@@ -29,10 +29,25 @@ def tokens_of(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit("[\\p{L}\\p{N}]+|[^\\s\\p{L}\\p{N}]+"), F.lit(0))
 
 
+def token_buckets(tokens: str, token: Column, i: Column) -> tuple[Column, Column]:
+    """Buckets of a token and of the pair that it begins."""
+    bucket = lambda *words: F.hash(*words).bitwiseAND(BUCKETS - 1)
+    return bucket(token), bucket(token, F.get(tokens, i + 1))
+
+
 def hashed_ngrams(tokens: str) -> Column:
     """Buckets of the tokens and of neighbouring pairs."""
-    pair = lambda token, i: F.pmod(F.hash(token, F.get(tokens, i + 1)), F.lit(BUCKETS))
-    return F.concat(F.transform(tokens, lambda token: F.pmod(F.hash(token), F.lit(BUCKETS))), F.transform(tokens, pair))
+    return F.concat(*(F.transform(tokens, lambda token, i: token_buckets(tokens, token, i)[n]) for n in (0, 1)))
+
+
+def total_weight(tokens: str, weights: Column) -> Column:
+    """Sum of the weights of a text's n-grams."""
+
+    def weight(token: Column, i: Column) -> Column:
+        own, pair = token_buckets(tokens, token, i)
+        return F.get(weights, own) + F.get(weights, pair)
+
+    return F.aggregate(F.transform(tokens, weight), F.lit(0.0), lambda total, value: total + value)
 
 
 def bucket_weights(documents: DataFrame, labels: DataFrame) -> Column:
@@ -79,7 +94,6 @@ def quality_rules(documents: DataFrame, labels: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = documents.select("doc_id", text.alias("text"))
     rows = rows.select("doc_id", "text", words_of(F.col("text")).alias("words"), tokens_of(F.col("text")).alias("tokens"))
-    rows = rows.withColumn("ngrams", hashed_ngrams("tokens")).drop("tokens")
 
     hashed = F.transform("words", lambda word: F.xxhash64(word))
     rows = rows.withColumn("hashes", hashed)
@@ -100,11 +114,11 @@ def quality_rules(documents: DataFrame, labels: DataFrame) -> DataFrame:
     measured = rows.select(
         "doc_id",
         F.size("words").cast("bigint").alias("n_words"),
-        F.char_length(F.translate("text", SPACES, "")).cast("bigint").alias("word_chars"),
-        (F.char_length("text") - F.char_length(F.translate("text", SYMBOLS, ""))).cast("bigint").alias("n_symbols"),
+        F.char_length(F.array_join("words", "")).cast("bigint").alias("word_chars"),
+        F.regexp_count("text", F.lit(f"[{SYMBOLS}]")).cast("bigint").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
         F.aggregate(covered, F.lit(0), add).cast("bigint").alias("n_repeat_words"),
-        (F.aggregate("ngrams", F.lit(0.0), lambda total, b: total + F.get(weights, b)) / F.greatest(F.size("ngrams"), F.lit(1))).alias("ratio"),
+        (total_weight("tokens", weights) / F.greatest(2 * F.size("tokens"), F.lit(1))).alias("ratio"),
     )
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return measured.select(
