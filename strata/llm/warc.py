@@ -139,26 +139,28 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.substring("value", F.col("at") + 1 + skip, number("Content-Length").cast("int") - skip).alias("data"),
     )
 
+    heads = ["record", "page_id", "record_type", "original", "refers_to"]
+    schema = pa.schema([(n, pa.string() if n == "record_type" else pa.int64()) for n in heads] + [("payload_bytes", pa.int64()), ("payload_digest", pa.string())])
+
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["record", "payload_bytes", "payload_digest"]
-        last, total, running = None, 0, hashlib.sha1()
+        head, total, running = None, 0, hashlib.sha1()
+        summary = lambda: dict(zip(schema.names, (*head, total, running.hexdigest())))
         for batch in batches:
             done = []
-            for record, data in zip(batch.column("record").to_pylist(), batch.column("data")):
-                if record != last:
-                    if last is not None:
-                        done.append((last, total, running.hexdigest()))
-                    last, total, running = record, 0, hashlib.sha1()
+            for *fields, data in zip(*(batch.column(n).to_pylist() for n in heads), batch.column("data")):
+                if head is None or fields[0] != head[0]:
+                    if head is not None:
+                        done.append(summary())
+                    head, total, running = fields, 0, hashlib.sha1()
                 running.update(data.as_buffer())
                 total += len(data.as_buffer())
-            yield pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in done], schema)
-        if last is not None:
-            yield pa.RecordBatch.from_pylist([dict(zip(names, (last, total, running.hexdigest())))], schema)
-
-    schema = pa.schema([("record", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string())])
-    parts = rows.where("record_type <> 'revisit'").select("record", "segment", "data")
-    payloads = stored(
-        parts.repartition("record").sortWithinPartitions("record", "segment").mapInArrow(digest, "record bigint, payload_bytes bigint, payload_digest string"), "payloads"
-    )
-    heads = rows.where("segment = 1").select("page_id", "record_type", "refers_to", F.coalesce("original", "record").alias("record"))
-    return heads.join(payloads, "record").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+            yield pa.RecordBatch.from_pylist(done, schema)
+        if head is not None:
+            yield pa.RecordBatch.from_pylist([summary()], schema)
+
+    types = "record bigint, page_id bigint, record_type string, original bigint, refers_to bigint, payload_bytes bigint, payload_digest string"
+    found = stored(rows.repartition("record").sortWithinPartitions("record", "segment").mapInArrow(digest, types), "archived_records")
+    result = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    payloads = found.where("record_type = 'response'").select(F.col("record").alias("original"), "payload_bytes", "payload_digest")
+    revisits = found.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest").join(payloads, "original")
+    return found.where("record_type = 'response'").select(result).unionByName(revisits.select(result))
