@@ -654,11 +654,10 @@ def flow_state_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def landed_lines_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     database, checkpoints = _stream_workspace(spark, "landed_stream")
-    listing = read_table(spark, tables_dir, "landing_files")
     for _ in range(2):
         stm.landed_lines_stream(
             stream_table(spark, tables_dir, "landed_lines"),
-            listing,
+            lambda: read_table(spark, tables_dir, "landing_files"),
             database,
             "landed_raw_events",
             "landed_quarantine",

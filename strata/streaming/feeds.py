@@ -20,15 +20,17 @@ checkpoint carries progress between runs.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from strata.functions.events import BRONZE_COLUMNS, is_clean
+from strata.functions.landing import is_marker
 from strata.operators.flowlog import state_rank
 from strata.operators.landing import LANDED_BRONZE_COLUMNS, classify_lines, landed_bronze, landed_rejects, marker_versions
-from strata.plans.tables import create_database, ensure_checkpoint_dir, overwrite_table, qualified, table_exists
+from strata.plans.tables import create_database, overwrite_table, qualified, table_exists
 
 BATCH_COLUMN = "batch_id"
 
@@ -53,6 +55,13 @@ def _run_table(writer: DataStreamWriter, table: str):
     return query
 
 
+def _current(spark: SparkSession, table: str) -> DataFrame:
+    """A table as it is now; micro-batches run in a session of their own, whose
+    writes do not renew the file list that this session may hold."""
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
 def _overwrite_batch(df: DataFrame, table: str, batch_id: int) -> None:
     """Write one micro-batch into its own partition of ``table``, replacing
     that partition only (a static ``INSERT OVERWRITE ... PARTITION``); a
@@ -108,28 +117,29 @@ def events_summary_stream(stream: DataFrame, database: str, table: str, checkpoi
 def stream_dedup_events(stream: DataFrame, database: str, table: str, checkpoint: str):
     """Drop redelivered events, keeping the first arrival of each id.
 
-    Within a micro-batch the earliest ``ingested_at`` per id wins; ids already
-    written by earlier batches are dropped with an anti-join against the
-    output table. Batch partitions make a replay rewrite the same rows.
+    The ids seen so far are the aggregation's state in the checkpoint, each
+    with the times of its first and latest micro-batch. An id is new while the
+    two are equal; the earliest ``ingested_at`` of that batch wins. Batch
+    partitions make a replay rewrite the same rows.
     """
     spark = stream.sparkSession
     create_database(spark, database)
     target = qualified(database, table)
-    cols = ("id", "event_type", "amount", "event_ts", "ingested_at")
+    cols = ("event_type", "amount", "event_ts", "ingested_at")
+    earliest = (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy("id")
+        .agg(
+            F.min_by(F.struct(*cols), F.col("ingested_at")).alias("_row"),
+            F.min("_batch_time").alias("_first"),
+            F.max("_batch_time").alias("_latest"),
+        )
+    )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        first = F.min_by(F.struct(*[F.col(c) for c in cols if c != "id"]), F.col("ingested_at"))
-        earliest = batch.groupBy("id").agg(first.alias("_f")).select(
-            "id", *[F.col(f"_f.{c}").alias(c) for c in cols if c != "id"]
-        )
-        if batch.sparkSession.catalog.tableExists(target):
-            seen = batch.sparkSession.table(target).where(F.col(BATCH_COLUMN) < batch_id).select("id")
-            ensure_checkpoint_dir(batch.sparkSession)
-            # the batch reads the table it writes to: fix the result first
-            earliest = earliest.join(seen, "id", "left_anti").checkpoint()
-        _overwrite_batch(earliest, target, batch_id)
+        _overwrite_batch(batch.where("_first = _latest").select("id", "_row.*"), target, batch_id)
 
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
+    writer = earliest.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(apply)
     return run_until_caught_up(writer)
 
 
@@ -199,7 +209,7 @@ def flow_state_stream(stream: DataFrame, database: str, table: str, checkpoint:
 
 def landed_lines_stream(
     stream: DataFrame,
-    listing: DataFrame,
+    listing: Callable[[], DataFrame],
     database: str,
     bronze_table: str,
     quarantine_table: str,
@@ -210,23 +220,55 @@ def landed_lines_stream(
 
     Lines are matched to marker versions by (path, modification time), so a
     file landed again under an old name is loaded again as its own rows.
-    Both outputs are written per micro-batch partition, so a replay after a
-    crash neither loses nor repeats a line.
+    ``listing`` is called anew for every micro-batch and once more at the end.
+    Lines of a file that is not listed yet wait in a table of their own, and
+    are loaded by the first batch or start that finds their file listed.
+
+    Batch ``n`` writes its lines to partition ``n`` of both outputs, and the
+    lines that batch ``n`` left waiting later go to partition ``-n - 1``. Each
+    is written whole, so a replay after a crash neither loses nor repeats a line.
     """
     spark = stream.sparkSession
     create_database(spark, database)
-    versions = marker_versions(listing).select("path", "modification_time").distinct()
-    matched = stream.join(versions, ["path", "modification_time"], "left_semi")
     bronze_target = qualified(database, bronze_table)
     quarantine_target = qualified(database, quarantine_table)
+    columns = ["path", "modification_time", "line_no", "body"]
+    key = ["path", "modification_time"]
+
+    def waiting_table(batch_id: int) -> str:
+        # two tables in turn: one is read while the other is written
+        return qualified(database, f"{bronze_table}_waiting_{batch_id % 2}")
+
+    def waiting_lines(s: SparkSession, batch_id: int) -> DataFrame:
+        return _current(s, waiting_table(batch_id)).select(*columns)
+
+    def load(lines: DataFrame, versions: DataFrame, partition: int) -> None:
+        classified = classify_lines(lines.join(versions, key, "left_semi"))
+        _overwrite_batch(landed_bronze(classified), bronze_target, partition)
+        _overwrite_batch(landed_rejects(classified), quarantine_target, partition)
+
+    def listed_versions() -> DataFrame:
+        return marker_versions(listing()).select(*key).distinct()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_lines(batch)
-        _overwrite_batch(landed_bronze(classified), bronze_target, batch_id)
-        _overwrite_batch(landed_rejects(classified), quarantine_target, batch_id)
+        s, versions = batch.sparkSession, listed_versions()
+        lines = batch.select(*columns).where(is_marker("path", F.lit(1)))
+        left = lines
+        if batch_id > 0:
+            earlier = waiting_lines(s, batch_id - 1)
+            load(earlier, versions, -batch_id)
+            left = lines.unionByName(earlier)
+        _overwrite_batch(left.join(versions, key, "left_anti"), waiting_table(batch_id), 0)
+        load(lines, versions, batch_id)
 
-    writer = matched.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
-    return run_until_caught_up(writer)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
+    query = run_until_caught_up(writer)
+    if table_exists(spark, database, quarantine_table):
+        # the quarantine is written last, so its partitions are the finished batches
+        done = spark.sql(f"SHOW PARTITIONS {quarantine_target}").collect()
+        last = max(int(row[0].split("=")[1]) for row in done)
+        load(waiting_lines(spark, last), listed_versions(), -last - 1)
+    return query
 
 
 def without_batch_column(df: DataFrame) -> DataFrame:
@@ -234,7 +276,7 @@ def without_batch_column(df: DataFrame) -> DataFrame:
 
 
 def read_output(spark: SparkSession, database: str, table: str, columns=None) -> DataFrame:
-    df = spark.table(qualified(database, table))
+    df = _current(spark, qualified(database, table))
     if BATCH_COLUMN in df.columns:
         df = df.drop(BATCH_COLUMN)
     return df.select(*columns) if columns else df

@@ -2,6 +2,7 @@ import datetime as dt
 import os
 import uuid
 
+from strata.functions.landing import DEFAULT_PREFIX
 from strata.operators import flowlog as flg
 from strata.operators import medallion as med
 from strata.plans import tables as tbl
@@ -88,3 +89,41 @@ def test_flow_state_stream_equals_batch(spark, scratch_dir):
             )
     expected = flg.latest_flow_state(spark.createDataFrame(first + second, schema_text))
     assert _rows(spark.table(tbl.qualified(db, "state"))) == _rows(expected)
+
+
+def test_landed_lines_wait_until_their_file_is_listed(spark, scratch_dir):
+    source = os.path.join(scratch_dir, "lines")
+    db = f"landed_{uuid.uuid4().hex[:8]}"
+    tbl.create_database(spark, db, os.path.join(scratch_dir, db + ".db"))
+    schema_text = "path string, modification_time timestamp, line_no int, body string"
+    schema = spark.createDataFrame([], schema_text).schema
+    a, b = (f"{DEFAULT_PREFIX}{name}.json" for name in "ab")
+    again = T0 + dt.timedelta(days=1)
+    listed = []
+
+    def run():
+        stm.landed_lines_stream(
+            spark.readStream.format("parquet").schema(schema).load(source),
+            lambda: spark.createDataFrame(listed, "path string, modification_time timestamp, length bigint"),
+            db, "bronze", "quarantine", f"{scratch_dir}/cp",
+        )
+        loaded = _rows(stm.read_output(spark, db, "bronze", ["path", "modification_time", "line_no", "id"]))
+        return loaded, stm.read_output(spark, db, "quarantine").count()
+
+    first = [(a, T0, 1, '{"id":1}'), (a, T0, 2, "broken"), (a, T0, 3, ""), (b, T0, 1, '{"id":2}')]
+    _land(spark, first, schema_text, source, "p1")
+    assert run() == ([], 0)
+    listed.append((a, T0, 9))
+    one = (a, T0, 1, 1)
+    assert run() == ([one], 1)
+    assert run() == ([one], 1)
+
+    # the first file lands again under its name, and its new version is listed late
+    _land(spark, [(a, again, 1, '{"id":3}')], schema_text, source, "p2")
+    assert run() == ([one], 1)
+    listed.append((b, T0, 9))
+    _land(spark, [(a, again, 2, '{"id":4}')], schema_text, source, "p3")
+    assert run() == ([one, (b, T0, 1, 2)], 1)
+    listed.append((a, again, 9))
+    assert run() == ([one, (a, again, 1, 3), (a, again, 2, 4), (b, T0, 1, 2)], 1)
+    assert run() == ([one, (a, again, 1, 3), (a, again, 2, 4), (b, T0, 1, 2)], 1)
