@@ -35,9 +35,13 @@ def normalize_label(value: str | None) -> str | None:
 
 @F.pandas_udf(StringType())
 def _normalize_labels(values: pd.Series) -> pd.Series:
-    return values.map(normalize_label, na_action="ignore").astype(object)
+    labels = {label: normalize_label(label) for label in values.dropna().unique()}
+    return values.map(labels).astype(object)
 
 
 def normalized_event_type(c: str | Column = "event_type") -> Column:
-    """Column expression applying :func:`normalize_label` to every row."""
-    return _normalize_labels(F.col(c) if isinstance(c, str) else c)
+    """Column expression applying :func:`normalize_label` to every row.
+
+    Marked nondeterministic, so that a filter on the result does not make
+    Spark run it a second time."""
+    return _normalize_labels.asNondeterministic()(F.col(c) if isinstance(c, str) else c)

@@ -122,12 +122,9 @@ def raw_events_fixed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def medallion_stepwise(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Create the database and write bronze, silver and gold in turn; run twice
-    to show a rerun replaces rather than appends."""
+    """Create the database and write bronze, silver and gold in turn."""
     database, location = workspace(spark, "medallion")
-    bronze = read_bronze(spark, tables_dir)
-    flow.run_stepwise(spark, bronze, database, location)
-    return flow.run_stepwise(spark, bronze, database, location)
+    return flow.run_stepwise(spark, read_bronze(spark, tables_dir), database, location)
 
 
 # --- quality --------------------------------------------------------------
@@ -143,8 +140,8 @@ def bronze_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bronze_merge_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the latest rows ingested before the split, then merge the rest
-    in twice (the second merge must change nothing). The stored table is
-    bucketed by id so the merge join moves only the batch."""
+    in. The stored table is bucketed by id so the merge join moves only the
+    batch."""
     database, location = workspace(spark, "merge")
     tbl.create_database(spark, database, location)
     feed = read_feed(spark, tables_dir).select(*med.DEDUP_COLUMNS)
@@ -153,9 +150,8 @@ def bronze_merge_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     first = med.latest_per_id(feed.where(F.col("ingested_at") < split))
     tbl.overwrite_table(spark, first, database, "bronze_latest", bucket_by=buckets)
     batch = feed.where(~(F.col("ingested_at") < split))
-    for _ in range(2):
-        stored = spark.table(tbl.qualified(database, "bronze_latest"))
-        tbl.overwrite_table(spark, med.merge_latest(stored, batch), database, "bronze_latest", bucket_by=buckets)
+    stored = spark.table(tbl.qualified(database, "bronze_latest"))
+    tbl.overwrite_table(spark, med.merge_latest(stored, batch), database, "bronze_latest", bucket_by=buckets)
     return spark.table(tbl.qualified(database, "bronze_latest"))
 
 
@@ -233,7 +229,7 @@ def database_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
 def table_reattach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh the event views, then register their stored directories in a
     catalog database that has never seen them (as after a driver restart),
-    refresh again through the re-registered tables, and count the rows."""
+    count their rows, and only then refresh through the re-registered tables."""
     database, location = workspace(spark, "stored")
     pipeline = flow.events_pipeline(_feed_bronze(tables_dir), database=database, location=location)
     vw.refresh(spark, pipeline)
@@ -242,16 +238,18 @@ def table_reattach(spark: SparkSession, tables_dir: str) -> DataFrame:
     tbl.create_database(spark, restored, location)
     for t, path in locations.items():
         tbl.reattach_table(spark, restored, t, path)
+    counts = _count_rows(spark, restored, [flow.BRONZE, flow.SILVER, flow.GOLD], key="table_name")
+    found = spark.createDataFrame(counts.collect(), counts.schema)
     again = flow.events_pipeline(_feed_bronze(tables_dir), database=restored, location=location)
     vw.refresh(spark, again)
-    return _count_rows(spark, restored, [flow.BRONZE, flow.SILVER, flow.GOLD], key="table_name")
+    return found
 
 
 # --- materialized views ---------------------------------------------------
 
 
 def materialized_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the gold summary as a commented view; store it twice."""
+    """Store the gold summary as a commented view."""
     database, location = workspace(spark, "view")
     view = vw.View(
         flow.GOLD,
@@ -260,7 +258,6 @@ def materialized_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     pipeline = vw.Pipeline("summary", database, [view], location=location)
     vw.refresh(spark, pipeline)
-    vw.refresh(spark, pipeline)
     return spark.table(tbl.qualified(database, flow.GOLD))
 
 

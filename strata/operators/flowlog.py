@@ -151,11 +151,12 @@ def overlapping_runs(runs: DataFrame, bucket_seconds: int = OVERLAP_BUCKET_SECON
     finished covers all later time.
 
     A bucketed range join, not a self-join per pipeline: each run is listed
-    once under the time bucket it starts in, and once under every bucket its
-    span covers (open runs up to the last start in the table, after which no
-    run can begin). Joining on (pipeline, bucket) finds every overlapping pair
-    exactly once, at the bucket where the later-starting run begins, and a
-    busy pipeline is split across as many buckets as its runs cover.
+    once under the time bucket it starts in, and finished runs once under
+    every bucket their span covers. Joining on (pipeline, bucket) finds every
+    overlapping pair exactly once, at the bucket where the later-starting run
+    begins, and a busy pipeline is split across as many buckets as its runs
+    cover. Open runs overlap every later run, so they are joined on the
+    pipeline alone.
     """
     width = bucket_seconds * MICROS_PER_SECOND
     base = runs.where(F.col("started_at").isNotNull()).select(
@@ -164,17 +165,9 @@ def overlapping_runs(runs: DataFrame, bucket_seconds: int = OVERLAP_BUCKET_SECON
         F.unix_micros("started_at").alias("_s"),
         F.unix_micros("finished_at").alias("_e"),
     )
-    last_start = base.agg(F.max("_s").alias("m")).first()["m"]
-    if last_start is None:
-        return runs.select("pipeline_id", "run_id", F.col("run_id").alias("other_run_id")).limit(0)
-    reach = F.least(F.coalesce(F.col("_e") - F.lit(1), F.lit(last_start)), F.lit(last_start))
-    covering = base.where(F.col("_e").isNull() | (F.col("_e") > F.col("_s"))).select(
-        "pipeline_id",
-        F.col("run_id").alias("_a"),
-        F.col("_s").alias("_as"),
-        F.col("_e").alias("_ae"),
-        F.explode(F.sequence(floor_div(F.col("_s"), width), floor_div(reach, width))).alias("_b"),
-    )
+    spans = base.select("pipeline_id", F.col("run_id").alias("_a"), F.col("_s").alias("_as"), F.col("_e").alias("_ae"))
+    buckets = F.sequence(floor_div(F.col("_as"), width), floor_div(F.col("_ae") - 1, width))
+    finished = spans.where("_ae > _as").withColumn("_b", F.explode(buckets))
     starting = base.select(
         "pipeline_id",
         F.col("run_id").alias("_c"),
@@ -186,7 +179,9 @@ def overlapping_runs(runs: DataFrame, bucket_seconds: int = OVERLAP_BUCKET_SECON
     overlap = (F.col("_ae").isNull() | (F.col("_cs") < F.col("_ae"))) & (
         F.col("_ce").isNull() | (F.col("_as") < F.col("_ce"))
     )
-    pairs = covering.join(starting, ["pipeline_id", "_b"]).where(earlier & overlap)
+    closed = finished.join(starting, ["pipeline_id", "_b"])
+    open_ended = spans.where("_ae is null").join(starting, "pipeline_id")
+    pairs = closed.unionByName(open_ended.select(closed.columns)).where(earlier & overlap)
     return pairs.select(
         "pipeline_id",
         F.least("_a", "_c").alias("run_id"),

@@ -67,8 +67,10 @@ def rejected_events(bronze: DataFrame) -> DataFrame:
 
 def clean_events_normalized(bronze: DataFrame) -> DataFrame:
     """Silver over normalised labels: NFC, zero-width spaces removed,
-    surrounding white space stripped, lower-cased, empty as NULL."""
-    return bronze.withColumn("event_type", normalized_event_type("event_type")).where(is_clean())
+    surrounding white space stripped, lower-cased, empty as NULL. Rows that
+    fail whatever their label are dropped before it is normalised."""
+    normalized = bronze.where(is_clean()).withColumn("event_type", normalized_event_type("event_type"))
+    return normalized.where(F.col("event_type").isNotNull())
 
 
 def _not_normal() -> F.Column:

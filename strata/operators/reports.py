@@ -28,15 +28,16 @@ def daily_summary(silver: DataFrame) -> DataFrame:
 def summary_rollup(silver: DataFrame) -> DataFrame:
     """Daily summary with per-day subtotals and a grand total in one result.
 
-    ``rollup`` expands each row into its three grouping levels before the
-    partial aggregation, so it is still one shuffle. ``grouping_id`` tells a
+    Rows are summed per (date, type) first, so that ``rollup`` expands only
+    these few sums into its three grouping levels. ``grouping_id`` tells a
     subtotal's NULL from a NULL date or type in the data.
     """
     rolled = (
-        silver.withColumn("event_date", utc_date("event_ts"))
+        silver.groupBy(utc_date("event_ts").alias("event_date"), "event_type")
+        .agg(F.count(F.lit(1)).alias("events"), F.sum("amount").alias("amount"))
         .rollup("event_date", "event_type")
         .agg(
-            F.count(F.lit(1)).alias("event_count"),
+            F.sum("events").alias("event_count"),
             money_total("amount").alias("total_amount"),
             F.grouping_id().alias("_gid"),
         )
