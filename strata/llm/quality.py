@@ -12,6 +12,8 @@ time. Every text is scored whole.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import FMClassifier
 from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
@@ -20,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.storage import stored
+from strata.plans.tables import storage_root
 
 SAMPLE_ROWS = 8000
 THRESHOLD = 0.3
@@ -88,7 +91,10 @@ def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_RO
     ]
     model = Pipeline(stages=steps).fit(rows)
     rows.unpersist()
-    return model
+    # A fresh model holds its training summary and with it the session, which tasks cannot always carry.
+    folder = f"{storage_root(documents.sparkSession)}/strata-corpus/quality-model-{uuid.uuid4().hex}"
+    model.save(folder)
+    return PipelineModel.load(folder)
 
 
 def with_score(documents: DataFrame, model: PipelineModel | None) -> DataFrame:
