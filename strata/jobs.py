@@ -390,6 +390,10 @@ def conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.conversion_funnel(read_feed(spark, tables_dir))
 
 
+def purchase_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.purchase_attribution(read_table(spark, tables_dir, "event_rows"))
+
+
 def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ses.user_sessions(read_feed(spark, tables_dir))
 
@@ -530,6 +534,25 @@ def bronze_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(tbl.qualified(database, flow.BRONZE))
 
 
+def refresh_from_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write bronze from the feed and the landed files, silver with every event
+    once at its latest version, and gold; lines that do not parse are quarantined."""
+    database, location = workspace(spark, "sources")
+    tbl.create_database(spark, database, location)
+    tbl.ensure_checkpoint_dir(spark)
+    classified = _classified_lines(spark, tables_dir).checkpoint()
+    tbl.overwrite_table(spark, lnd.landed_rejects(classified), database, "landed_quarantine")
+    event = ["id", "event_type", "amount", "event_ts"]
+    feed = read_feed(spark, tables_dir).select(*event, F.col("ingested_at").alias("arrived_at"))
+    files = lnd.landed_bronze(classified).select(*event, F.col("modification_time").alias("arrived_at"))
+    tbl.overwrite_table(spark, feed.unionByName(files), database, flow.BRONZE)
+    silver = med.clean_events(med.latest_arrivals(spark.table(tbl.qualified(database, flow.BRONZE))))
+    tbl.overwrite_table(spark, silver, database, flow.SILVER, med.SILVER_COMMENT)
+    gold = med.events_summary(spark.table(tbl.qualified(database, flow.SILVER)))
+    tbl.overwrite_table(spark, gold, database, flow.GOLD, med.GOLD_COMMENT)
+    return spark.table(tbl.qualified(database, flow.GOLD))
+
+
 # --- pipeline definitions -------------------------------------------------
 
 
@@ -593,6 +616,13 @@ def orphan_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gph.orphan_tables(views, specs, catalog)
 
 
+def outdated_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    views, specs, _ = _definitions(spark, tables_dir)
+    return gph.outdated_views(
+        views, specs, read_table(spark, tables_dir, "refresh_runs"), read_table(spark, tables_dir, "flow_events")
+    )
+
+
 def refresh_selection_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gph.selection_problems(
         read_table(spark, tables_dir, "refresh_runs"), read_table(spark, tables_dir, "pipeline_views")

@@ -298,6 +298,42 @@ def selection_problems(runs: DataFrame, views: DataFrame) -> DataFrame:
     return both.unionByName(unknown).distinct()
 
 
+def outdated_views(views: DataFrame, specs: DataFrame, runs: DataFrame, flow_events: DataFrame) -> DataFrame:
+    """Views that need a refresh, each with the first reason that applies:
+    ``never_refreshed``, ``redefined`` after its last refresh, ``input_newer``
+    (a view it reads was refreshed later) or ``input_outdated`` (it reads,
+    directly or not, a view with one of the other reasons)."""
+    key = ["pipeline_id", "view"]
+    keys = view_keys(views, specs)
+    defined = views.groupBy("pipeline_id", norm("view_name").alias("view")).agg(F.max("defined_at").alias("defined_at"))
+    done = flow_events.where(F.col("state") == "COMPLETED").groupBy("run_id", norm("dataset").alias("view")).agg(F.max("logged_at").alias("_at"))
+    done = done.join(runs.select("run_id", "pipeline_id"), "run_id").groupBy(*key).agg(F.max("_at").alias("last_completed_at"))
+    state = _checkpoint(keys.select(*key).join(defined, key).join(done, key, "left"))
+
+    name = norm("read")
+    own = F.concat("db", F.lit("."))
+    local = F.when(F.startswith(name, own), F.substring(name, F.length(own) + 1, F.length(name))).otherwise(name)
+    reads = keys.select(*key, "db", F.explode("reads").alias("read")).select(*key, local.alias("upstream")).where("view <> upstream").distinct()
+    inputs = state.select("pipeline_id", F.col("view").alias("upstream"), F.col("last_completed_at").alias("_input_at"))
+    edges = _checkpoint(reads.join(inputs, ["pipeline_id", "upstream"]))
+
+    newest = edges.groupBy(*key).agg(F.max("_input_at").alias("_input_at"))
+    reason = (
+        F.when(F.col("last_completed_at").isNull(), "never_refreshed")
+        .when(F.col("defined_at") > F.col("last_completed_at"), "redefined")
+        .when(F.col("_input_at") > F.col("last_completed_at"), "input_newer")
+    )
+    found = _checkpoint(state.join(newest, key, "left").select(*key, reason.alias("reason")).where("reason is not null"))
+    latest = found
+    while not latest.isEmpty():
+        readers = edges.join(latest.select("pipeline_id", F.col("view").alias("upstream")), ["pipeline_id", "upstream"], "left_semi")
+        latest = _checkpoint(
+            readers.select(*key).distinct().join(found, key, "left_anti").withColumn("reason", F.lit("input_outdated"))
+        )
+        found = _checkpoint(found.unionByName(latest))
+    return found.join(state, key).select("pipeline_id", F.col("view").alias("view_name"), "reason", "last_completed_at")
+
+
 SHUFFLE_KEY = "spark.sql.shuffle.partitions"
 INT_MAX = 2_147_483_647
 

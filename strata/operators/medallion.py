@@ -151,6 +151,13 @@ def latest_per_id(feed: DataFrame, columns=DEDUP_COLUMNS) -> DataFrame:
     return feed.groupBy("id").agg(latest.alias("_latest")).select("id", *[F.col(f"_latest.{c}").alias(c) for c in rest])
 
 
+def latest_arrivals(bronze: DataFrame) -> DataFrame:
+    """One bronze row per id, the one with the greatest ``arrived_at``. Ties go
+    to the greater amount, then the greater type; NULL is lowest, NaN highest."""
+    latest = F.max(F.struct("arrived_at", "amount", "event_type", "event_ts"))
+    return bronze.groupBy("id").agg(latest.alias("_l")).select("id", "_l.event_type", "_l.amount", "_l.event_ts")
+
+
 def merge_latest(stored: DataFrame, batch: DataFrame, columns=DEDUP_COLUMNS) -> DataFrame:
     """Upsert ``batch`` into ``stored`` by id.
 
@@ -204,6 +211,7 @@ __all__ = [
     "clean_events_normalized",
     "bronze_profile",
     "latest_per_id",
+    "latest_arrivals",
     "merge_latest",
     "reconcile_counts",
     "layer_stats",

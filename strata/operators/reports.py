@@ -8,14 +8,16 @@ rows (one per type and day), never over raw events.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.events import floor_div, is_clean, is_finite, money_total, utc_date
+from strata.functions.events import MICROS_PER_SECOND, floor_div, is_clean, is_finite, money_total, utc_date
 
 LATE_AFTER_SECONDS = 3600
+ATTRIBUTION_CHUNK_SECONDS = 3600
 
 
 def daily_summary(silver: DataFrame) -> DataFrame:
@@ -243,6 +245,46 @@ def conversion_funnel(feed: DataFrame) -> DataFrame:
     )
 
 
+def _page(props: str) -> Column:
+    """The text under the key ``page`` of a text that is exactly one JSON object, else NULL."""
+    mark = uuid.uuid4().hex
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(props), F.lit(f',"{mark}"]')))
+    text = F.schema_of_variant(F.try_variant_get(listed, "$[0].page", "variant")) == "STRING"
+    whole = F.try_variant_get(listed, "$[1]", "string") == mark
+    return F.when(whole & text, F.try_variant_get(listed, "$[0].page", "string"))
+
+
+def purchase_attribution(feed: DataFrame, chunk_seconds: int = ATTRIBUTION_CHUNK_SECONDS) -> DataFrame:
+    """Purchases and revenue per page, each purchase counted for the page that
+    its user viewed last, at the time of the purchase or any time before.
+
+    Of views at the same time the greatest page counts. Purchases without such
+    a view, user or time go to the NULL page. A user's timeline is cut into
+    chunks of time: rows are ordered within their chunk only, and the last view
+    before a chunk comes from one row per chunk, so a user with a large share
+    of all rows is spread over many tasks.
+    """
+    purchase = (F.col("event_type") == "purchase") & (F.col("amount") > 0) & is_finite("amount")
+    placed = F.col("user_id").isNotNull() & F.col("event_ts").isNotNull()
+    pages = feed.where(placed & (F.col("event_type") == "view")).select("user_id", "event_ts", _page("props").alias("page"))
+    pages = pages.where("page is not null").withColumn("amount", F.lit(None).cast("double"))
+    purchases = feed.where(purchase & placed).select("user_id", "event_ts", F.lit(None).cast("string").alias("page"), "amount")
+    timeline = pages.unionByName(purchases).withColumn("_chunk", floor_div(F.unix_micros("event_ts"), chunk_seconds * MICROS_PER_SECOND))
+
+    view = F.when(F.col("page").isNotNull(), F.struct("event_ts", "page"))
+    before = Window.partitionBy("user_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (
+        timeline.groupBy("user_id", "_chunk")
+        .agg(F.max(view).alias("_last"))
+        .select("user_id", "_chunk", F.max("_last").over(before).alias("_earlier"))
+    )
+    upto = Window.partitionBy("user_id", "_chunk").orderBy("event_ts").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    seen = timeline.withColumn("_seen", F.max(view).over(upto)).where("amount is not null").join(earlier, ["user_id", "_chunk"])
+    credited = seen.select(F.coalesce("_seen", "_earlier")["page"].alias("page"), "amount")
+    unplaced = feed.where(purchase & ~placed).select(F.lit(None).cast("string").alias("page"), "amount")
+    return credited.unionByName(unplaced).groupBy("page").agg(F.count(F.lit(1)).alias("purchases"), F.sum("amount").alias("revenue"))
+
+
 # DuckDB statements over the input tables that state what these reports return.
 DAILY_SUMMARY_SQL = """
 SELECT CAST(timezone('UTC', event_ts) AS DATE) AS event_date, event_type,
@@ -311,3 +353,17 @@ SELECT CAST(timezone('UTC', viewed) AS DATE) AS first_view_date, count(*) AS vie
 FROM entered e LEFT JOIN clicked c USING (user_id)
 GROUP BY 1
 """
+
+ATTRIBUTION_SQL = """
+WITH pages AS (
+    SELECT user_id, event_ts, max(props ->> '$.page') AS page FROM event_rows
+    WHERE event_type = 'view' AND user_id IS NOT NULL AND event_ts IS NOT NULL
+      AND CASE WHEN json_valid(props) THEN json_type(props) = 'OBJECT' AND json_type(props, '$.page') = 'VARCHAR' END
+    GROUP BY ALL
+), purchases AS (
+    SELECT user_id, event_ts, amount FROM event_rows WHERE event_type = 'purchase' AND amount > 0 AND isfinite(amount)
+)
+SELECT v.page, count(*) AS purchases, sum(p.amount) AS revenue
+FROM purchases p ASOF LEFT JOIN pages v ON p.user_id = v.user_id AND p.event_ts >= v.event_ts
+GROUP BY v.page
+"""

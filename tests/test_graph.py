@@ -105,3 +105,25 @@ def test_long_chain_with_a_cycle_in_the_middle(spark):
     assert sorted(tuple(r) for r in members) == [(2, "a", 2), (2, "b", 2)]
     depth = {(r[1], r[2]): r[3] for r in gph.closure(edges.where("pipeline_id = 1")).collect()}
     assert len(depth) == 40 * 39 // 2 and depth["v39", "v0"] == 39
+
+
+def test_outdated_views_name_their_first_reason(spark):
+    day = lambda n: dt.datetime(2024, 1, n)
+    views = spark.createDataFrame(
+        [
+            (1, "fresh", [], day(1)), (1, "new", ["fresh"], day(1)), (1, "edited", ["fresh"], day(1)), (1, " Edited", [], day(6)),
+            (1, "behind", ["P1.Ahead", "elsewhere.new"], day(1)), (1, "ahead", ["ahead"], day(1)), (1, "third", ["second"], day(1)),
+            (1, "second", ["behind", "third"], day(1)), (2, "fresh", ["new"], day(1)), (9, "unknown", [], day(1)),
+        ],
+        "pipeline_id int, view_name string, reads array<string>, defined_at timestamp",
+    ).selectExpr("*", "cast(array() as array<string>) as output_columns")
+    specs = spark.createDataFrame([(1, "p1"), (2, "p2")], "pipeline_id int, database_name string")
+    runs = spark.createDataFrame([(1, 1), (2, 2)], "run_id int, pipeline_id int")
+    done = [(1, v, "COMPLETED", day(5)) for v in ("fresh", "edited", "behind", "second", "THIRD ")]
+    log = done + [(1, "ahead", "COMPLETED", day(6)), (1, "new", "FAILED", day(5)), (2, "fresh", "COMPLETED", day(2)), (1, "fresh", "COMPLETED", day(4))]
+    log = spark.createDataFrame(log, "run_id int, dataset string, state string, logged_at timestamp")
+    rows = gph.outdated_views(views, specs, runs, log).collect()
+    assert sorted((r[0], r[1], r[2]) for r in rows) == [
+        (1, "behind", "input_newer"), (1, "edited", "redefined"), (1, "new", "never_refreshed"), (1, "second", "input_outdated"), (1, "third", "input_outdated")
+    ]
+    assert {r[1]: r[3] for r in rows}["behind"] == day(5)

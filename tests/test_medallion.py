@@ -4,6 +4,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from strata import jobs
 from strata.operators import medallion as med
 from strata.sources.generator import generate_events, generate_fixed_events
 from tests.conftest import BRONZE_SCHEMA
@@ -150,3 +151,20 @@ def test_latest_per_id_and_merge_agree(spark):
     again = med.merge_latest(merged, late)
     assert {r["id"]: r["amount"] for r in merged.collect()} == latest
     assert sorted(again.collect()) == sorted(merged.collect())
+
+
+def test_all_sources_count_every_event_at_its_latest_version(spark, scratch_dir):
+    at = lambda day: dt.datetime(2024, 1, day)
+    path = "s3a://landing-zone-example/incoming/a.json"
+    feed = [(1, "view", 1.0, at(1), at(1)), (1, "view", 1.0, at(1), at(1)), (2, "view", 5.0, at(1), at(2)), (3, "click", 2.0, at(1), at(4)),
+            (4, "view", 1.0, at(1), at(1)), (4, "click", 9.0, at(1), at(1)), (5, None, 9.0, at(1), at(1))]
+    lines = ['{"id": 1, "event_type": "click", "amount": 7}', '{"id": 2, "event_type": "view", "amount": 0}', '{"id": 3, "amount": 1}', "{broken"]
+    tables = {
+        "event_rows": (feed, "id bigint, event_type string, amount double, event_ts timestamp, ingested_at timestamp"),
+        "landing_files": ([(path, at(3), 9)] * 2, "path string, modification_time timestamp, length bigint"),
+        "landed_lines": ([(path, at(3), i, b) for i, b in enumerate(lines)], "path string, modification_time timestamp, line_no int, body string"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch_dir}/{name}.parquet")
+    gold = jobs.refresh_from_sources(spark, scratch_dir)
+    assert {tuple(r) for r in gold.collect()} == {("click", 3, 18.0)}

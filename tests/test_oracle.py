@@ -21,6 +21,7 @@ CASES = [
     (jobs.medallion_stepwise, medallion.GOLD_SQL),
     (jobs.events_summary_incremental, medallion.GOLD_SQL),
     (jobs.conversion_funnel, reports.FUNNEL_SQL),
+    (jobs.purchase_attribution, reports.ATTRIBUTION_SQL),
     (jobs.group_count_default, medallion.RAW_COUNTS_SQL),
     (jobs.quarantine_rejected_events, medallion.QUARANTINE_SQL),
     (jobs.events_summary_daily, reports.DAILY_SUMMARY_SQL),

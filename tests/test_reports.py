@@ -198,3 +198,19 @@ def test_conversion_funnel(spark):
     feed = spark.createDataFrame(rows, "user_id bigint, event_type string, amount double, event_ts timestamp")
     days = [(str(r[0]), *r[1:]) for r in rep.conversion_funnel(feed).orderBy("first_view_date").collect()]
     assert days == [("2024-01-01", 2, 1, 1), ("2024-01-02", 1, 1, 0)]
+
+
+def test_purchases_count_for_the_page_viewed_last(spark):
+    at = lambda hour, minute=0: dt.datetime(2024, 1, 1, hour, minute)
+    rows = [
+        (1, "view", None, at(1), '{"page": "/a"}'), (1, "view", None, at(1), '{"page": "/b"}'), (1, "purchase", 2.0, at(1), None),
+        (1, "purchase", 3.0, at(9), '{"page": "/own"}'), (1, "view", 1.0, at(9, 1), '{"page": "/late"}'),
+        (2, "view", 1.0, at(2), '{"page": "/x"} more'), (2, "view", 1.0, at(2), '{"page": 5}'), (2, "view", 1.0, at(2), '["page"]'),
+        (2, "view", 1.0, at(2), "{"), (2, "purchase", 4.0, at(3), None), (2, "view", 1.0, at(4), '{"page": "/\\u00e9"}'),
+        (2, "purchase", 5.0, at(4, 30), None), (2, "purchase", 5.0, at(4, 30), None), (2, "purchase", float("inf"), at(5), None),
+        (None, "purchase", 6.0, at(1), None), (1, "purchase", 7.0, None, None), (1, "purchase", 0.0, at(2), None),
+    ]
+    feed = spark.createDataFrame(rows, "user_id bigint, event_type string, amount double, event_ts timestamp, props string")
+    expected = {"/b": (2, 5.0), "/\u00e9": (2, 10.0), None: (3, 17.0)}
+    for chunk in (60, 3600, 86_400):
+        assert {r[0]: (r[1], r[2]) for r in rep.purchase_attribution(feed, chunk).collect()} == expected
