@@ -13,9 +13,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.llm.decontamination import drop_contaminated
-from strata.llm.jobs import pack_texts
+from strata.llm.jobs import checked_pieces
 from strata.llm.line_runs import drop_repeated_lines
 from strata.llm.near_duplicates import drop_near_duplicates
+from strata.llm.packing import packed
 from strata.llm.quality import drop_low_quality
 from strata.llm.storage import stored
 from strata.sources.tables import read_table
@@ -38,7 +39,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return pack_texts(docs, os.environ["TOKENIZER_DIR"])
+    """Token pieces with their ids and place; ``packing.sequences`` joins them to whole sequences."""
+    return packed(checked_pieces(docs, os.environ["TOKENIZER_DIR"]))
 
 
 STAGES = [

@@ -47,14 +47,13 @@ def leaked_benchmarks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Place of every document's token pieces in training sequences of 1024 tokens."""
-    return pack_texts(read_table(spark, tables_dir, "documents"), os.environ["TOKENIZER_DIR"])
+    """Place of every document's token pieces in training sequences of 1024 tokens, with a checksum instead of the ids."""
+    return packed(checked_pieces(read_table(spark, tables_dir, "documents"), os.environ["TOKENIZER_DIR"]).drop("tokens"))
 
 
-def pack_texts(documents: DataFrame, tokenizer_dir: str) -> DataFrame:
-    """Pieces of ``documents`` with their place and a checksum of their token ids."""
-    pieces = token_pieces(documents, tokenizer_dir).withColumn("ids_crc32", F.crc32("tokens")).drop("tokens")
-    return packed(pieces)
+def checked_pieces(documents: DataFrame, tokenizer_dir: str) -> DataFrame:
+    """Token pieces of ``documents`` with a checksum of their token ids."""
+    return token_pieces(documents, tokenizer_dir).withColumn("ids_crc32", F.crc32("tokens"))
 
 
 def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import training_sequences
 from strata.llm.packing import packed, plan, sequences
 from strata.llm.tokens import encoder, token_pieces
 
@@ -47,3 +48,14 @@ def test_documents_come_back_from_their_sequences(documents):
     first = rows.where("doc_id = 3").select("tokens", F.crc32("tokens").alias("crc")).first()
     assert first["crc"] == zlib.crc32(first["tokens"])
     assert packed(token_pieces(documents({1: "a"}).limit(0), folder)).count() == 0
+
+
+def test_last_stage_keeps_the_ids_to_train_on(spark, documents):
+    encode = encoder(os.environ["TOKENIZER_DIR"])
+    texts = {1: "short text", 2: "word " * 1500, 3: None}
+    pieces = training_sequences(spark, documents(texts), "")
+    stored_ids = b"".join(bytes(r["tokens"]) for r in sequences(pieces).collect())
+    assert len(stored_ids) == 4 * sum(len(encode(text or "")) + 1 for text in texts.values())
+    for doc_id, text in texts.items():
+        own = pieces.where(F.col("doc_id") == doc_id).orderBy("piece").collect()
+        assert b"".join(bytes(r["tokens"]) for r in own) == np.array([*encode(text or ""), 2], "<u4").tobytes()
