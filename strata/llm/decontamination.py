@@ -6,12 +6,16 @@ out. Every run of ten template words is a window. A document holds a passage
 if it shares a window with a benchmark item and its values fit: where the item
 repeats a value the document repeats one too, and where the values differ they
 differ in both. Windows of mostly placeholders say nothing and are skipped.
+
+An item that has no such window, as it is short or dense in values, is one
+window as a whole. With fewer than six words besides its values, it is found
+only with the same values.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +36,13 @@ dollar dollars euro euros cent cents usd eur gbp kmh mph kwh watt watts volt vol
 
 _TOKEN = re.compile(r"[^\W\d_]+|\d+(?:[.,]\d+)*|[.!?:\n$€£%]")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _WORD, _END, _TITLE, _SLOT = 0, 1, 2, 3
 _NUMBER, _NAME, _UNIT = (np.uint64(4 * i + _SLOT) for i in (1, 2, 3))
 
+# Hash, value pattern and size of a window.
+Found = tuple[int, str, int]
+
 
 class Template(dict):
     """Template value of each token met so far: a hash whose low two bits tell its kind."""
@@ -60,56 +68,123 @@ class Template(dict):
         return value
 
 
-def windows(text: str | None, template: Template, wanted: np.ndarray | None) -> Iterator[tuple[int, str]]:
-    """Hash and value pattern of the windows of a text, of those only that ``wanted`` may hold.
+class Words:
+    """Template values of the words of a text, without what ends a sentence.
 
     A name is a capitalised word that does not begin a sentence.
     """
-    tokens = _TOKEN.findall(text or "")
-    if len(tokens) < WINDOW:
-        return
-    codes = np.fromiter(map(template.__getitem__, tokens), np.uint64, len(tokens))
-    before = np.concatenate([[np.uint64(_END)], codes[:-1]])
-    kinds = codes & np.uint64(3)
-    names = (kinds == _TITLE) & ((before & np.uint64(3)) != _END)
-    codes = np.where(names, _NAME, np.where(kinds == _TITLE, codes & ~np.uint64(3), codes))
-    inside = np.flatnonzero(kinds != _END)
-    codes = codes[inside]
-    count = len(codes) - WINDOW + 1
+
+    def __init__(self, text: str | None, template: Template):
+        tokens = _TOKEN.findall(text or "")
+        codes = np.fromiter(map(template.__getitem__, tokens), np.uint64, len(tokens))
+        before = np.concatenate([[np.uint64(_END)], codes[:-1]])
+        kinds = codes & np.uint64(3)
+        names = (kinds == _TITLE) & ((before & np.uint64(3)) != _END)
+        inside = np.flatnonzero(kinds != _END)
+        self.tokens, self.inside, self.template = tokens, inside, template
+        # What each word counts as where a text begins with it.
+        self.first = np.where(kinds == _TITLE, codes & ~np.uint64(3), codes)[inside]
+        self.codes = np.where(names[inside], _NAME, self.first)
+        self.slots = (self.codes & np.uint64(3)) == _SLOT
+
+    def __len__(self) -> int:
+        return len(self.codes)
+
+    def literal(self) -> np.ndarray:
+        """Hashes of the words in lower case, values included."""
+        codes = self.codes.copy()
+        for i in np.flatnonzero(self.slots):
+            word = self.tokens[self.inside[i]].lower().encode("utf-8", "surrogatepass")
+            codes[i] = self.template.words[word] & ~3
+        return codes
+
+    def pattern(self, start: int, size: int, whole: bool = False) -> str:
+        """Which values of a window are equal; the first word of a ``whole`` text is no name."""
+        places = [i for i in range(start, start + size) if self.slots[i]]
+        if whole and places[:1] == [start] and self.first[start] & np.uint64(3) != _SLOT:
+            del places[0]
+        values = [self.tokens[self.inside[i]].lower() for i in places]
+        return " ".join(str(values.index(v)) for v in values)
+
+
+def maybe_wanted(value: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    place = (value & np.uint64(len(wanted) * 64 - 1)).astype(np.int64)
+    return (wanted[place >> 6] >> (place & 63)) & 1 == 1
+
+
+def windows(words: Words, wanted: np.ndarray | None = None) -> Iterator[Found]:
+    """Windows of ten words of a text, of those only that ``wanted`` may hold."""
+    count = len(words) - WINDOW + 1
     if count < 1:
         return
     value = np.zeros(count, np.uint64)
     for offset in range(WINDOW):
-        value = value * _BASE + codes[offset : offset + count]
+        value = value * _BASE + words.codes[offset : offset + count]
     value = mixed(value)
-    slots = (codes & np.uint64(3)) == _SLOT
-    filled = np.concatenate([[0], np.cumsum(slots)])
+    filled = np.concatenate([[0], np.cumsum(words.slots)])
     use = filled[WINDOW:] - filled[:-WINDOW] <= WINDOW - LEAST_WORDS
     if wanted is not None:
-        place = (value & np.uint64(len(wanted) * 64 - 1)).astype(np.int64)
-        use &= (wanted[place >> 6] >> (place & 63)) & 1 == 1
+        use &= maybe_wanted(value, wanted)
     for start in np.flatnonzero(use):
-        values = [tokens[inside[i]].lower() for i in range(start, start + WINDOW) if slots[i]]
-        yield int(value[start].astype(np.int64)), " ".join(str(values.index(v)) for v in values)
+        yield int(value[start].astype(np.int64)), words.pattern(start, WINDOW), 0
 
 
-def template_windows(texts: DataFrame, key_name: str, wanted: np.ndarray | None = None) -> DataFrame:
-    """Distinct windows of every text: its key, ``window`` (a hash) and ``pattern`` (which values are equal)."""
+def whole_windows(words: Words, sizes: list[int], wanted: np.ndarray | None = None) -> Iterator[Found]:
+    """Windows of other ``sizes``, each as if it were a text of its own.
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    They come as templates and, with an empty pattern, as their literal words.
+    """
+    sizes = [size for size in sizes if 0 < size <= len(words)]
+    if not sizes:
+        return
+    powers, inverses = (
+        np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(len(words), base)])) for base in (_BASE, _INVERSE)
+    )
+    for codes, is_template in ((words.codes, True), (words.literal(), False)):
+        sums = np.concatenate([[np.uint64(0)], np.cumsum(codes * inverses[:-1])])
+        for size in sizes:
+            value = (sums[size:] - sums[:-size]) * powers[size - 1 : -1]
+            if is_template:
+                count = len(value)
+                value = value + (words.first[:count] - codes[:count]) * powers[size - 1]
+            value = mixed(value)
+            use = np.ones(len(value), bool) if wanted is None else maybe_wanted(value, wanted)
+            for start in np.flatnonzero(use):
+                yield int(value[start].astype(np.int64)), words.pattern(start, size, True) if is_template else "", size
+
+
+def item_windows(words: Words) -> Iterator[Found]:
+    """Windows of a benchmark item, or the whole item as one where none says enough."""
+    usual = list(windows(words))
+    if usual or not len(words):
+        yield from usual
+        return
+    template, literal = whole_windows(words, [len(words)])
+    yield template if len(words) - np.count_nonzero(words.slots) >= LEAST_WORDS else literal
+
+
+def template_windows(texts: DataFrame, key_name: str, find: Callable[[Words], Iterator[Found]]) -> DataFrame:
+    """Distinct windows that ``find`` gives for every text.
+
+    Columns: the text's key, ``window`` (a hash), ``pattern`` (which values are
+    equal) and ``size``, which is 0 for the usual ten words.
+    """
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         template = Template()
         for batch in batches:
             found = [
                 (key, *window)
                 for key, text in zip(batch.column(0).to_pylist(), batch.column(1))
-                for window in set(windows(text.as_py(), template, wanted))
+                for window in set(find(Words(text.as_py(), template)))
             ]
-            columns = list(zip(*found)) or [(), (), ()]
-            types = [pa.int64(), pa.int64(), pa.string()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], [key_name, "window", "pattern"])
+            columns = list(zip(*found)) or [(), (), (), ()]
+            types = [pa.int64(), pa.int64(), pa.string(), pa.int32()]
+            names = [key_name, "window", "pattern", "size"]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
     return texts.select(F.col(key_name).cast("bigint"), F.col("text").cast("string")).mapInArrow(
-        find, f"`{key_name}` bigint, window bigint, pattern string"
+        rows, f"`{key_name}` bigint, window bigint, pattern string, size int"
     )
 
 
@@ -117,14 +192,19 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a passage of a benchmark item, one row for each such pair.
 
     Returns ``doc_id``, ``item_id`` and ``n_windows``, the number of windows
-    they share. Texts that are null or shorter than ten words match nothing;
-    repeated rows and rows with the same id count once; other columns are
-    ignored.
+    they share. Texts that are null or have no words match nothing; repeated
+    rows and rows with the same id count once; other columns are ignored.
     """
-    known = stored(template_windows(benchmark, "item_id").where("item_id is not null").distinct(), "benchmark_windows")
+    known = stored(template_windows(benchmark, "item_id", item_windows).where("item_id is not null").distinct(), "benchmark_windows")
     wanted = filter_words(known, F.col("window"), FILTER_BITS)
-    found = template_windows(documents, "doc_id", wanted).where("doc_id is not null")
-    pairs = found.join(known, ["window", "pattern"])
+    sizes = [row["size"] for row in known.where("size > 0").select("size").distinct().collect()]
+
+    def document_windows(words: Words) -> Iterator[Found]:
+        yield from windows(words, wanted)
+        yield from whole_windows(words, sizes, wanted)
+
+    found = template_windows(documents, "doc_id", document_windows).where("doc_id is not null")
+    pairs = found.join(known, ["window", "pattern", "size"])
     return pairs.groupBy("doc_id", "item_id").agg(F.count_distinct("window").alias("n_windows"))
 
 
