@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,22 +18,50 @@ SPELLINGS = {
 }
 COPYRIGHT_LINE = "^[^\\p{L}(©]*(copyright\\b(?! holder| notice)|\\(c\\)|©|all rights reserved)"
 
-# Public licence texts and the notices that stand for them, by their SPDX identifiers.
+TEXTS = Path(__file__).with_name("licence_texts")
+TERMS_END = "END OF TERMS AND CONDITIONS"
+# Characters of the canonical form by which the beginning of a text is found.
+START = 8
+
+# How one-line notices call the licences.
+NAMES = {
+    "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
+    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0", "Apache 2.0"],
+    "BSD-2-Clause": ["the BSD 2-Clause License"],
+    "BSD-3-Clause": ["the BSD 3-Clause License"],
+    "CC0-1.0": ["CC0 1.0"],
+    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
+    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"],
+    "GPL-2.0": ["the GNU General Public License, version 2"],
+    "GPL-3.0": ["the GNU General Public License, version 3"],
+    "ISC": ["the ISC License"],
+    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
+    "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
+    "MIT": ["the MIT License"],
+    "MPL-2.0": ["the Mozilla Public License, version 2.0"],
+}
+NOTICES = ["Licensed under", "Released under", "This work is licensed under", "This project is licensed under"]
+GNU_NOTICE = """This {} is free software; you can redistribute it and/or modify it under the terms of the {} as published by
+the Free Software Foundation; either version {} of the License, or (at your option) any later version."""
+GNU_WORKS = [
+    ("AGPL-3.0", "program", "GNU Affero General Public License", "3"),
+    ("GPL-2.0", "program", "GNU General Public License", "2"),
+    ("GPL-3.0", "program", "GNU General Public License", "3"),
+    ("LGPL-2.1", "library", "GNU Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "library", "GNU Lesser General Public License", "3"),
+]
+
+# Notices of several lines and short texts, by their SPDX identifiers; longer texts are in ``TEXTS``.
 KNOWN_TEXTS = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an
 "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
 language governing permissions and limitations under the License."""),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
+was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""),
     ("MIT", """MIT License
 
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -58,9 +89,27 @@ THIS SOFTWARE."""),
 ]
 
 
+def forms(text: str) -> list[str]:
+    """A text with and without what follows its terms, the numbers of its clauses and up to two title paragraphs."""
+    found = []
+    bodies = [text, text.partition(TERMS_END)[0] + TERMS_END] if TERMS_END in text else [text]
+    for body in [*bodies, *(re.sub(r"(?m)^\s*\d+\.\s", "", body) for body in bodies)]:
+        for _ in range(3):
+            found.append(body)
+            title, _, body = body.strip().partition("\n\n")
+            if len(title) > 200 or not body:
+                break
+    return found
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
-    """The texts above as ``licence`` and ``text``; callers may add their own."""
-    return spark.createDataFrame(KNOWN_TEXTS, "licence string, text string")
+    """Public licence texts and notices as ``licence`` and ``text``; callers may add their own."""
+    texts = [*KNOWN_TEXTS, *((path.stem, path.read_text("utf-8")) for path in sorted(TEXTS.glob("*.txt")))]
+    rows = [(licence, form) for licence, text in texts for form in forms(text)]
+    rows += [(licence, f"{notice} {name}") for licence, names in NAMES.items() for name in names for notice in NOTICES]
+    rows += [(licence, GNU_NOTICE.format(*words)) for licence, *words in GNU_WORKS]
+    rows += [(licence, f"SPDX-License-Identifier: {licence}") for licence in sorted({licence for licence, _ in rows})]
+    return spark.createDataFrame(rows, "licence string, text string")
 
 
 def canonical_line(line: Column) -> Column:
@@ -76,25 +125,55 @@ def canonical_lines(text: str) -> Column:
     return F.transform(F.split(F.col(text).cast("string"), "\n", -1), canonical_line)
 
 
+def run_of_lines(lines: Column, first: Column, length: Column) -> Column:
+    """Whole lines from number ``first`` on, joined until they have ``length`` bytes or more."""
+    return F.aggregate(
+        F.slice(lines, first, length),
+        F.lit(""),
+        lambda text, line: F.when(F.octet_length(text) < length, F.concat(text, line)).otherwise(text),
+    )
+
+
 def licence_scan(documents: DataFrame, licences: DataFrame) -> DataFrame:
     """Licences of every row of ``documents``: ``doc_id``, ``licences``, ``whole_text``.
 
-    Whole texts and each of their lines are looked up by the digest of their
-    canonical form. ``licences`` lists in order what was found in either;
+    Every run of whole lines is compared with the known texts by the digest of
+    its canonical form, so a text is found wherever it stands in a document and
+    however it is wrapped. ``licences`` lists in order what was found;
     ``whole_text`` says that the document is nothing but a licence text. Null
     and empty texts have none. Rows that share a ``doc_id`` share their
-    findings; other columns are ignored.
+    findings; other columns are ignored. ``licences`` is a list that fits into
+    a query.
     """
-    known = licences.select("licence", F.array_join(canonical_lines("text"), "").alias("unit")).where("unit <> ''")
-    known = known.select("licence", F.sha2("unit", 256).alias("digest")).distinct()
-    rows = documents.select("doc_id", canonical_lines("text").alias("lines"))
-    units = rows.select("doc_id", F.posexplode(F.concat(F.array(F.array_join("lines", "")), "lines")).alias("place", "unit"))
-    found = (
-        units.where("unit <> ''")
-        .select("doc_id", (F.col("place") == 0).alias("whole"), F.sha2("unit", 256).alias("digest"))
-        .join(known, "digest")
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_set("licence")).alias("licences"), F.max("whole").alias("whole_text"))
+    texts = licences.select("licence", F.array_join(canonical_lines("text"), "").alias("unit")).where("unit <> ''")
+    texts = texts.select("licence", F.left("unit", F.lit(START)).alias("start"), F.octet_length("unit").alias("length"), F.sha2("unit", 256).alias("digest"))
+    table = [row.asDict() for row in texts.distinct().collect()]
+    if not table:
+        return documents.select("doc_id", F.array().cast("array<string>").alias("licences"), F.lit(False).alias("whole_text"))
+    known = F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in table))
+    starts = sorted({row["start"] for row in table})
+
+    def texts_in(lines: Column) -> Column:
+        def begin(line: Column, i: Column) -> Column:
+            two = F.concat(line, F.coalesce(F.get(lines, i + 1), F.lit("")))
+            return F.struct((i + 1).alias("first"), F.left(two, F.lit(START)).alias("start"))
+
+        def texts_from(begin: Column) -> Column:
+            same = lambda text: (text["start"] == begin["start"]) & (
+                F.sha2(run_of_lines(lines, begin["first"], text["length"]), 256) == text["digest"]
+            )
+            whole = lambda text: text["length"] == F.octet_length(F.array_join(lines, ""))
+            return F.transform(F.filter(known, same), lambda text: F.struct(text["licence"].alias("licence"), whole(text).alias("whole")))
+
+        begins = F.filter(F.transform(lines, begin), lambda begin: begin["start"].isin(starts))
+        return F.flatten(F.transform(begins, texts_from))
+
+    # The lines are bound as a lambda's argument: as a column they would be made anew for each line.
+    lines = F.filter(canonical_lines("text"), lambda line: line != "")
+    rows = documents.select("doc_id", F.flatten(F.transform(F.array(F.coalesce(lines, F.array().cast("array<string>"))), texts_in)).alias("texts"))
+    texts = rows.groupBy("doc_id").agg(F.flatten(F.collect_list("texts")).alias("texts"))
+    found = texts.select(
+        "doc_id", F.array_sort(F.array_distinct("texts.licence")).alias("licences"), F.exists("texts", lambda text: text["whole"]).alias("whole_text")
     )
     return documents.select("doc_id").join(found, "doc_id", "left").select(
         "doc_id",

@@ -6,7 +6,7 @@ import re
 import pytest
 
 from strata.llm import pseudonyms as ps
-from strata.llm.licences import KNOWN_TEXTS, known_licences, licence_scan
+from strata.llm.licences import KNOWN_TEXTS, TEXTS, known_licences, licence_scan
 from strata.llm.urls import judge_urls
 from strata.llm.warc import archived_pages, cuts, write_archives
 
@@ -39,6 +39,34 @@ def test_licences(spark, documents):
     assert rows == {1: (["MIT"], True), 2: (["MIT"], False), 3: ([], False), 4: ([], False), 5: ([], False), 6: ([], False)}
 
 
+def test_licence_texts_are_found_whole_wrapped_and_inside_documents(spark, documents):
+    full = {path.stem: path.read_text("utf-8") for path in TEXTS.glob("*.txt")}
+    mit = next(text for name, text in KNOWN_TEXTS if name == "MIT" and "hereby" in text).partition("\n\n")[2]
+    header = """# Copyright 2020 Somebody
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+#
+# Unless required by applicable law or agreed to in writing, software
+# distributed under the License is distributed on an "AS IS" BASIS,
+# WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+# See the License for the specific language governing permissions and
+# limitations under the License.
+
+import os
+"""
+    cases = [(text, name, True) for name, text in full.items()]
+    cases += [(full["GPL-3.0"].partition("\n\n")[2], "GPL-3.0", True), (mit, "MIT", True)]
+    cases += [(header, "Apache-2.0", False), (f"Some text.\n\n{mit}\n\nMore text.", "MIT", False)]
+    rows = licence_scan(documents({i: case[0] for i, case in enumerate(cases)}), known_licences(spark)).collect()
+    found = {r["doc_id"]: (r["licences"], r["whole_text"]) for r in rows}
+    for i, (_, name, whole) in enumerate(cases):
+        assert name in found[i][0] and found[i][1] == whole, (name, found[i])
+
+
 def test_urls(spark):
     urls = ["http://a.example.com/en/1", "http://www.example.com/en/", "HTTP://B.NET/es/?x", "https://c.org/a#b", None, "no url", "http://com", "x://notnet/fr/", "http://a.com?b/c"]
     rows = judge_urls(spark.createDataFrame([(i, u, "x") for i, u in enumerate(urls)], "page_id bigint, url string, host string")).orderBy("page_id").collect()
