@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.decontamination import benchmark_passages
+from strata.llm.fill_in_middle import fill_in_middle, restored
 from strata.llm.importance import quality_rules
 from strata.llm.licences import known_licences, licence_scan
 from strata.llm.line_runs import line_report
@@ -22,6 +23,7 @@ from strata.llm.pseudonyms import pseudonymise
 from strata.llm.quality import quality_scores
 from strata.llm.tokens import token_pieces
 from strata.llm.urls import judge_urls
+from strata.llm.vector_codes import code_report
 from strata.llm.warc import archived_pages, write_archives
 from strata.sources.tables import read_table
 
@@ -84,3 +86,15 @@ def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether every page's URL is allowed or blocked, and by which rule."""
     return judge_urls(read_table(spark, tables_dir, "pages"))
+
+
+def infilling_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Form and cuts of every document prepared for infilling, with checksums of its output and of the text rebuilt from it."""
+    rows = fill_in_middle(read_table(spark, tables_dir, "documents"))
+    digest = lambda text: F.sha2(F.encode(text, "UTF-8"), 256)
+    return rows.withColumns({"output_sha256": digest(F.col("output")), "restored_sha256": digest(restored())}).drop("output")
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Short code of every usable embedding, with its error and that of its label."""
+    return code_report(read_table(spark, tables_dir, "embeddings"))
