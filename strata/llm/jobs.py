@@ -12,6 +12,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.count_tree import similar_documents
 from strata.llm.decontamination import benchmark_passages
 from strata.llm.fill_in_middle import fill_in_middle, restored
 from strata.llm.importance import quality_rules
@@ -98,3 +99,8 @@ def infilling_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Short code of every usable embedding, with its error and that of its label."""
     return code_report(read_table(spark, tables_dir, "embeddings"))
+
+
+def document_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents hang together by links between very similar texts."""
+    return similar_documents(read_table(spark, tables_dir, "documents"))
