@@ -15,9 +15,9 @@ Method
   more, finer groups than can differ, some groups have the same content in both
   documents. Each document enters the cells of its fullest groups, as many as
   it takes for every linked pair to meet.
-* A cell first compares its members with its smallest set, then with that of
-  those still apart. Only cells that hold several components after that are
-  searched through their trees.
+* A cell first compares its members with its smallest set. Cells whose members
+  are still in several components are searched through their trees, at first
+  only for as many pairs as could tie them together.
 * Every link is confirmed on the full shingle sets. No link is missed, but for
   equal hashes of different shingles.
 """
@@ -39,9 +39,8 @@ from strata.llm.storage import stored
 
 WORDS = 4
 PERCENT = 85
-GROUPS = 64
+GROUPS = 256
 STEP = 1.4
-LEADERS = 2
 LEAF = 32
 BLOCK = 1024
 CELL_BITS = 1 << 24
@@ -90,7 +89,7 @@ def cells(shingles: np.ndarray) -> np.ndarray:
 
 def group_counts(shingles: np.ndarray) -> np.ndarray:
     """The point of a shingle set: how many of its shingles fall in each group."""
-    return np.bincount((shingles >> np.uint64(58)).astype(np.intp), minlength=GROUPS)
+    return np.bincount((shingles % np.uint64(GROUPS)).astype(np.intp), minlength=GROUPS)
 
 
 def sketches(documents: DataFrame) -> DataFrame:
@@ -156,9 +155,19 @@ def _cell_members(sets: DataFrame) -> DataFrame:
     return members.drop("set").join(members.groupBy("cell").agg(F.count("*").alias("size")), "cell")
 
 
-def _apart(members: DataFrame) -> DataFrame:
+def _divided(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The cells whose ``members`` are in different components, with the ``component`` of each."""
+    components = stored(connected_components(links).toDF("doc_id", "component"), "components")
+    located = members.drop("component").join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    ends = located.groupBy("cell").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one <> other")
+    return located.join(ends.select("cell"), "cell", "left_semi")
+
+
+def _apart(members: DataFrame, every: bool) -> DataFrame:
     """Pairs of a cell that may be linked and are in different components so far.
 
+    Unless ``every`` pair is asked for, there are only as many as would tie the
+    members together if all of them were links: fewer than the cell has members.
     Cells of more than ``BLOCK`` members are cut into blocks, and every two
     blocks meet in a tree of their own. Only counts travel, no texts.
     """
@@ -170,7 +179,7 @@ def _apart(members: DataFrame) -> DataFrame:
     )
 
     def search(table: pa.Table) -> pa.Table:
-        ids, component, block = (table.column(name).to_numpy() for name in ("doc_id", "component", "block"))
+        ids, component, block = (table.column(name).to_numpy().copy() for name in ("doc_id", "component", "block"))
         counts = np.stack(table.column("counts").to_numpy())
         places, both = np.arange(len(ids)), table.column("low")[0] != table.column("high")[0]
         found = [(ids[:0], ids[:0])]
@@ -178,6 +187,10 @@ def _apart(members: DataFrame) -> DataFrame:
             others = others[component[others] != component[place]]
             if both:
                 others = others[block[others] != block[place]]
+            if len(others) and not every:
+                tied, first = np.unique(component[others], return_index=True)
+                others = others[first]
+                component[np.isin(component, tied)] = component[place]
             found.append((np.full(len(others), ids[place]), ids[others]))
         a, b = (np.concatenate(side) for side in zip(*found))
         return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
@@ -235,23 +248,19 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     # rows that share an id are one document
     several = filled.join(first, "set_hash").groupBy("doc_id").agg(F.min("first_id").alias("a"), F.max("first_id").alias("b"))
     links = stored(several.where("a <> b").select("a", "b"), "links")
-    grouped = members.withColumn("component", F.col("doc_id"))
-    for _ in range(LEADERS):
-        leaders = grouped.groupBy("cell").agg(F.min_by(F.struct("doc_id", "component"), F.struct("n_shingles", "doc_id")).alias("leader"))
-        pairs = grouped.join(leaders, "cell").where("component <> leader.component")
-        pairs = pairs.select(F.col("leader.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
-        pairs = pairs.join(points.toDF("a", "one"), "a").join(points.toDF("b", "other"), "b").where(_may_link("one", "other"))
-        links = stored(links.union(confirmed(stored(pairs.select("a", "b"), "pairs"), documents)), "links")
-        components = stored(connected_components(links).toDF("doc_id", "component"), "components")
-        # leaders have met all members of their cell
-        rest = grouped.join(leaders.select("cell", F.col("leader.doc_id").alias("doc_id")), ["cell", "doc_id"], "left_anti")
-        rest = rest.drop("component").join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-        divided = rest.groupBy("cell").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one <> other")
-        grouped = stored(rest.join(divided.select("cell"), "cell", "left_semi"), "divided_cells")
-
-    apart = _apart(grouped.join(points.select("doc_id", "point.counts"), "doc_id"))
-    found = confirmed(stored(apart, "pairs"), documents)
-    final = stored(connected_components(links.union(found)).toDF("first_id", "component_id"), "components")
+    # all members of a cell meet its smallest set, which is then done with
+    leaders = members.groupBy("cell").agg(F.min_by("doc_id", F.struct("n_shingles", "doc_id")).alias("leader"))
+    pairs = members.join(leaders, "cell").where("doc_id <> leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
+    pairs = pairs.join(points.toDF("a", "one"), "a").join(points.toDF("b", "other"), "b").where(_may_link("one", "other"))
+    links = stored(links.union(confirmed(stored(pairs.select("a", "b"), "pairs"), documents)), "links")
+    members = members.join(leaders.select("cell", F.col("leader").alias("doc_id")), ["cell", "doc_id"], "left_anti")
+
+    # the trees first look for few pairs that may tie a cell together, then for all that are left
+    for every in (False, True):
+        members = stored(_divided(members, links), "divided_cells")
+        pairs = stored(_apart(members.join(points.select("doc_id", "point.counts"), "doc_id"), every), "pairs")
+        links = stored(links.union(confirmed(pairs, documents)), "links")
+    final = stored(connected_components(links).toDF("first_id", "component_id"), "components")
     located = first.join(final, "first_id", "left").select("set_hash", F.coalesce("component_id", "first_id").alias("component_id"))
     return rows.select("doc_id", "n_shingles", "set_hash").join(located, "set_hash", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
