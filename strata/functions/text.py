@@ -30,7 +30,8 @@ def normalize_label(value: str | None) -> str | None:
     if value is None:
         return None
     folded = unicodedata.normalize("NFC", value).replace(ZERO_WIDTH_SPACE, "").strip().lower()
-    return folded or None
+    # letters that a zero-width space or a capital kept apart from their accents
+    return unicodedata.normalize("NFC", folded) or None
 
 
 @F.pandas_udf(StringType())

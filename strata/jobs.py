@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import PySparkException as SparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ from strata.plans import arrival as arr
 from strata.plans import incremental as inc
 from strata.plans import medallion as flow
 from strata.plans import tables as tbl
+from strata.plans import upserts as ups
 from strata.plans import views as vw
 from strata.sources.feed import read_bronze, read_feed, to_bronze
 from strata.sources.generator import generate_events, generate_fixed_events
@@ -140,19 +142,13 @@ def bronze_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bronze_merge_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the latest rows ingested before the split, then merge the rest
-    in. The stored table is bucketed by id so the merge join moves only the
-    batch."""
+    in; only the slices of ids that the new rows fall into are written again."""
     database, location = workspace(spark, "merge")
     tbl.create_database(spark, database, location)
     feed = read_feed(spark, tables_dir).select(*med.DEDUP_COLUMNS)
-    split = F.lit(FEED_SPLIT)
-    buckets = (max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1), "id")
-    first = med.latest_per_id(feed.where(F.col("ingested_at") < split))
-    tbl.overwrite_table(spark, first, database, "bronze_latest", bucket_by=buckets)
-    batch = feed.where(~(F.col("ingested_at") < split))
-    stored = spark.table(tbl.qualified(database, "bronze_latest"))
-    tbl.overwrite_table(spark, med.merge_latest(stored, batch), database, "bronze_latest", bucket_by=buckets)
-    return spark.table(tbl.qualified(database, "bronze_latest"))
+    for part in (F.col("ingested_at") < F.lit(FEED_SPLIT), F.col("ingested_at") >= F.lit(FEED_SPLIT)):
+        ups.merge_rows(feed.where(part), database, "bronze_latest", "id", med.merge_latest)
+    return ups.read_sliced(spark, database, "bronze_latest")
 
 
 def quarantine_rejected_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,18 +182,17 @@ def medallion_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def table_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write silver to one table twice, then attempt a write that fails midway;
-    the table keeps one copy of silver with the last good schema."""
+    """Write silver to one table, attempt a write that fails midway, after which
+    the table still holds its rows, and then write it again."""
     database, location = workspace(spark, "overwrite")
     tbl.create_database(spark, database, location)
     silver = med.clean_events(read_bronze(spark, tables_dir))
-    tbl.overwrite_table(spark, silver, database, flow.SILVER, med.SILVER_COMMENT)
-    tbl.overwrite_table(spark, silver, database, flow.SILVER, med.SILVER_COMMENT)
     failing = silver.withColumn("broken", F.raise_error(F.lit("write interrupted")))
+    tbl.overwrite_table(spark, silver, database, flow.SILVER, med.SILVER_COMMENT)
     try:
         tbl.overwrite_table(spark, failing, database, flow.SILVER, med.SILVER_COMMENT)
-    except Exception:
-        pass
+    except SparkException:
+        tbl.overwrite_table(spark, silver, database, flow.SILVER, med.SILVER_COMMENT)
     return spark.table(tbl.qualified(database, flow.SILVER))
 
 
@@ -234,13 +229,13 @@ def table_reattach(spark: SparkSession, tables_dir: str) -> DataFrame:
     pipeline = flow.events_pipeline(_feed_bronze(tables_dir), database=database, location=location)
     vw.refresh(spark, pipeline)
     locations = {t: tbl.table_location(spark, database, t) for t in (flow.BRONZE, flow.SILVER, flow.GOLD)}
-    restored = tbl.unique_name("strata_restored")
-    tbl.create_database(spark, restored, location)
+    restored, own_location = workspace(spark, "restored")
+    tbl.create_database(spark, restored, own_location)
     for t, path in locations.items():
         tbl.reattach_table(spark, restored, t, path)
     counts = _count_rows(spark, restored, [flow.BRONZE, flow.SILVER, flow.GOLD], key="table_name")
     found = spark.createDataFrame(counts.collect(), counts.schema)
-    again = flow.events_pipeline(_feed_bronze(tables_dir), database=restored, location=location)
+    again = flow.events_pipeline(_feed_bronze(tables_dir), database=restored, location=own_location)
     vw.refresh(spark, again)
     return found
 
@@ -676,7 +671,7 @@ def flow_state_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     database, checkpoints = _stream_workspace(spark, "flow_stream")
     for _ in range(2):
         stm.flow_state_stream(stream_table(spark, tables_dir, "flow_events"), database, "flow_state", f"{checkpoints}/flows")
-    return spark.table(tbl.qualified(database, "flow_state"))
+    return ups.read_sliced(spark, database, "flow_state")
 
 
 def landed_lines_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

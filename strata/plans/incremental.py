@@ -27,9 +27,7 @@ STATE_SCHEMA = "ingest_day date, event_type string, event_count bigint, sum_amou
 def _state(spark: SparkSession, database: str) -> DataFrame:
     create_database(spark, database)
     if not table_exists(spark, database, STATE_TABLE):
-        spark.createDataFrame([], STATE_SCHEMA).write.format("parquet").saveAsTable(
-            qualified(database, STATE_TABLE)
-        )
+        overwrite_table(spark, spark.createDataFrame([], STATE_SCHEMA), database, STATE_TABLE)
     return spark.table(qualified(database, STATE_TABLE))
 
 

@@ -1,11 +1,11 @@
 """Databases and stored tables.
 
-A stored table is replaced whole on every write. ``saveAsTable`` in overwrite
-mode drops the old table before the new rows exist, so a failed write would
-lose it; :func:`overwrite_table` instead writes a uniquely named staging
-table next to it and swaps it in only after the write succeeded. The swap
-takes two renames and assumes one writer per table; after a crash between
-them :func:`restore_table`, or the next overwrite, brings the old table back.
+A stored table is replaced whole on every write. Its rows lie in a version of
+their own, a table named after it, and the table itself is a view that names
+the current version. :func:`overwrite_table` writes a new version and then
+replaces the view, which is a single change in the catalog, schema and comment
+included. Readers find the old rows or the new ones at any moment, whenever a
+write fails or a crash cuts it short. One writer per table is assumed.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-STAGING_MARK = "__staging_"
-ASIDE_MARK = "__aside"
+VERSION_MARK = "__version_"
+VERSION_PROPERTY = "strata.version"
+ADOPTED_MARK = f"{VERSION_MARK}adopted"
 
 
 def _quote(identifier: str) -> str:
@@ -82,12 +83,12 @@ def list_databases(spark: SparkSession) -> DataFrame:
 
 
 def database_state(spark: SparkSession, database: str) -> tuple[str, bool, int]:
-    """``(name, exists, table_count)`` for one database; staging tables are not counted."""
+    """``(name, exists, table_count)`` for one database; the versions of tables are not counted."""
     name = database.lower()
     exists = spark.catalog.databaseExists(name)
     count = 0
     if exists:
-        count = sum(1 for t in spark.catalog.listTables(name) if STAGING_MARK not in t.name and ASIDE_MARK not in t.name and not t.isTemporary)
+        count = sum(1 for t in spark.catalog.listTables(name) if VERSION_MARK not in t.name and not t.isTemporary)
     return name, exists, count
 
 
@@ -102,15 +103,8 @@ def table_exists(spark: SparkSession, database: str, table: str) -> bool:
     return spark.catalog.tableExists(f"{_quote(database)}.{_quote(table)}")
 
 
-def _table_meta(spark: SparkSession, database: str, table: str) -> tuple[str | None, str | None]:
-    """``(table_type, location)`` of a stored table."""
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(database, table)}").collect()
-    info = {r["col_name"]: r["data_type"] for r in rows}
-    return info.get("Type"), info.get("Location")
-
-
 def set_comment(spark: SparkSession, database: str, table: str, comment: str | None) -> None:
-    """Set the table comment; an overwrite clears it, so call after every write."""
+    """Set the comment of a table that :func:`overwrite_table` has not written."""
     if comment is None:
         return
     spark.sql(f"COMMENT ON TABLE {qualified(database, table)} IS {_sql_string(comment)}")
@@ -129,87 +123,84 @@ def overwrite_table(
     bucket_by: tuple[int, str] | None = None,
     observe: bool = False,
 ) -> int | None:
-    """Replace ``database.table`` with the rows and schema of ``df``.
-
-    The rows go to a staging table first; only after that write succeeded does
-    it take the place of the old table, which is dropped last. A failed write
-    or swap therefore leaves the previous table intact, and a retry starts
-    clean. The files of a table re-registered from them (external) stay where
-    they are and the new ones go next to them. The comment is set after every swap. With ``observe``, the number of rows written is measured
-    during the write itself and returned.
+    """Replace ``database.table`` with the rows, schema and comment of this write.
+
+    A failed write leaves the previous table as it was, and a retry starts
+    clean. The version replaced is dropped last. With ``observe``, the number
+    of rows written is measured during the write itself and returned.
     """
-    staging = f"{table}{STAGING_MARK}{uuid.uuid4().hex[:8]}"
+    restore_table(spark, database, table)
+    version = f"{table}{VERSION_MARK}{uuid.uuid4().hex[:8]}"
     observation = None
     if observe:
         from pyspark.sql import Observation
 
-        observation = Observation(f"rows_{staging}")
+        observation = Observation(f"rows_{version}")
         df = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     writer = df.write.mode("error").format("parquet")
     if bucket_by is not None:
         writer = writer.bucketBy(bucket_by[0], bucket_by[1]).sortBy(bucket_by[1])
-    restore_table(spark, database, table)
-    if table_exists(spark, database, table):
-        kind, location = _table_meta(spark, database, table)
-        if kind is not None and kind.upper() == "EXTERNAL" and location:
-            writer = writer.option("path", f"{location}-{uuid.uuid4().hex[:8]}")
     try:
-        writer.saveAsTable(qualified(database, staging))
+        writer.saveAsTable(qualified(database, version))
     except Exception:
-        spark.sql(f"DROP TABLE IF EXISTS {qualified(database, staging)}")
+        spark.sql(f"DROP TABLE IF EXISTS {qualified(database, version)}")
         raise
-    rows = int(observation.get["rows"]) if observation is not None else None
-
-    _swap(spark, database, staging, table)
-    set_comment(spark, database, table, comment)
-    return rows
-
+    if table_exists(spark, database, table) and not _is_view(spark, database, table):
+        # made by other means, such as a registration of stored files
+        spark.sql(f"ALTER TABLE {qualified(database, table)} RENAME TO {qualified(database, table + ADOPTED_MARK)}")
+    _publish(spark, database, table, version, comment)
+    for old in _versions(spark, database, table):
+        if old != version.lower():
+            spark.sql(f"DROP TABLE {qualified(database, old)}")
+    return int(observation.get["rows"]) if observation is not None else None
+
+
+def _is_view(spark: SparkSession, database: str, table: str) -> bool:
+    return spark.catalog.getTable(qualified(database, table)).tableType == "VIEW"
+
+
+def _publish(spark: SparkSession, database: str, table: str, version: str, comment: str | None = None) -> None:
+    """Make ``version`` the current one of ``table``."""
+    note = f"COMMENT {_sql_string(comment)} " if comment is not None else ""
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {qualified(database, table)} {note}"
+        f"TBLPROPERTIES ({_sql_string(VERSION_PROPERTY)} = {_sql_string(version)}) AS SELECT * FROM {qualified(database, version)}"
+    )
 
-def _rename(spark: SparkSession, database: str, old: str, new: str) -> None:
-    spark.sql(f"ALTER TABLE {qualified(database, old)} RENAME TO {qualified(database, new)}")
 
-
-def _swap(spark: SparkSession, database: str, staging: str, table: str) -> None:
-    """Put the finished staging table in the place of ``table``. The old table
-    is set aside first and dropped last; if the new one cannot take its place,
-    the old one returns to it."""
-    aside = f"{table}{ASIDE_MARK}"
-    replaced = table_exists(spark, database, table)
-    if replaced:
-        _rename(spark, database, table, aside)
-    try:
-        _rename(spark, database, staging, table)
-    except Exception:
-        restore_table(spark, database, table)
-        raise
-    if replaced:
-        spark.sql(f"DROP TABLE {qualified(database, aside)}")
+def _versions(spark: SparkSession, database: str, table: str) -> list[str]:
+    prefix = f"{table}{VERSION_MARK}".lower()
+    return [t.name for t in spark.catalog.listTables(_quote(database)) if t.name.startswith(prefix)]
 
 
 def restore_table(spark: SparkSession, database: str, table: str) -> None:
-    """Finish or undo a swap that a crash cut short: a table set aside returns
-    to its name if nothing has taken its place, and is dropped otherwise."""
-    aside = f"{table}{ASIDE_MARK}"
-    if not table_exists(spark, database, aside):
-        return
-    if table_exists(spark, database, table):
-        spark.sql(f"DROP TABLE {qualified(database, aside)}")
-    else:
-        _rename(spark, database, aside, table)
+    """Bring back a table of other make that a crash left without its name
+    while its first overwrite was replacing it."""
+    if not table_exists(spark, database, table) and table_exists(spark, database, table + ADOPTED_MARK):
+        _publish(spark, database, table, table + ADOPTED_MARK)
 
 
 def reattach_table(spark: SparkSession, database: str, table: str, location: str, comment: str | None = None) -> None:
     """Register stored Parquet files as ``database.table`` again, e.g. after a
-    driver restart with an empty catalog. The schema is read from the files."""
+    driver restart with an empty catalog. The schema is read from the files,
+    and so are the partitions of a partitioned table."""
     create_database(spark, database)
     if table_exists(spark, database, table):
         return
-    spark.catalog.createTable(f"{database}.{table}", path=location, source="parquet")
+    name = qualified(database, table)
+    spark.catalog.createTable(name, path=location, source="parquet")
+    if any(column.isPartition for column in spark.catalog.listColumns(name)):
+        spark.catalog.recoverPartitions(name)
     set_comment(spark, database, table, comment)
 
 
 def table_location(spark: SparkSession, database: str, table: str) -> str | None:
-    return _table_meta(spark, database, table)[1]
+    """Folder with the files of a stored table, or of its current version."""
+    if _is_view(spark, database, table):
+        properties = spark.sql(f"SHOW TBLPROPERTIES {qualified(database, table)}").collect()
+        table = {row["key"]: row["value"] for row in properties}[VERSION_PROPERTY]
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(database, table)}").collect()
+    return {row["col_name"]: row["data_type"] for row in rows}.get("Location")
 
 
 __all__ = [

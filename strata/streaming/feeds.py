@@ -9,6 +9,7 @@ point without losing or repeating rows:
 * upserts and multi-table writes use ``foreachBatch`` into tables partitioned
   by micro-batch id, overwriting only that batch's partition, so replaying a
   batch after a crash rewrites the same rows instead of adding more;
+* merges into large state tables replace only the slices they touch;
 * small running results (one row per key) are replaced whole from the
   streaming aggregation's state in ``complete`` mode.
 
@@ -26,13 +27,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from strata.functions.events import BRONZE_COLUMNS, is_clean
+from strata.functions.events import BRONZE_COLUMNS, is_clean, utc_date
 from strata.functions.landing import is_marker
 from strata.operators.flowlog import state_rank
 from strata.operators.landing import LANDED_BRONZE_COLUMNS, classify_lines, landed_bronze, landed_rejects, marker_versions
 from strata.plans.tables import create_database, overwrite_table, qualified, table_exists
+from strata.plans.upserts import merge_rows
 
 BATCH_COLUMN = "batch_id"
+FILES_PER_DAY = 8
 
 
 def run_until_caught_up(writer: DataStreamWriter, name: str | None = None):
@@ -80,6 +83,40 @@ def _overwrite_batch(df: DataFrame, table: str, batch_id: int) -> None:
         spark.catalog.dropTempView(view)
 
 
+# --- bronze ---------------------------------------------------------------
+
+
+def bronze_by_day_stream(stream: DataFrame, database: str, table: str, location: str, checkpoint: str):
+    """Load the feed into a bronze table partitioned by UTC ingest date.
+
+    The files lie under ``location`` and outlive the catalog: after
+    :func:`strata.plans.tables.reattach_table` the stream goes on from its
+    checkpoint. Inside a date every micro-batch has a partition of its own, so
+    a batch replayed after a crash replaces its rows instead of adding them.
+    """
+    spark = stream.sparkSession
+    create_database(spark, database)
+    target = qualified(database, table)
+    rows = stream.select(*BRONZE_COLUMNS, "ingested_at", utc_date("ingested_at").alias("ingest_date"))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        batch = batch.withColumn(BATCH_COLUMN, F.lit(batch_id))
+        if not s.catalog.tableExists(target):
+            empty = batch.limit(0).write.format("parquet").partitionBy("ingest_date", BATCH_COLUMN)
+            empty.option("path", location).saveAsTable(target)
+        spread = batch.repartition("ingest_date", F.pmod(F.xxhash64("id"), F.lit(FILES_PER_DAY)))
+        writer = spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("ingest_date", BATCH_COLUMN).parquet(location)
+        dates = [row[0] for row in batch.select("ingest_date").distinct().collect()]
+        if dates:
+            added = " ".join(f"PARTITION (ingest_date = DATE '{day}', {BATCH_COLUMN} = {batch_id})" for day in dates)
+            s.sql(f"ALTER TABLE {target} ADD IF NOT EXISTS {added}")
+
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
+    return run_until_caught_up(writer)
+
+
 # --- silver and gold ------------------------------------------------------
 
 
@@ -172,38 +209,31 @@ def windowed_summary(stream: DataFrame, database: str, table: str, checkpoint: s
 # --- flow log -------------------------------------------------------------
 
 
-def flow_state_stream(stream: DataFrame, database: str, table: str, checkpoint: str):
+def flow_state_stream(stream: DataFrame, database: str, table: str, checkpoint: str, slice_runs: int = 100_000):
     """Current state of every flow: latest ``logged_at``, ties to the later state.
 
-    The aggregation state keeps the maximum (time, rank, state) per flow;
-    each micro-batch emits the flows it changed and they are merged into the
-    state table by taking the larger entry, which is idempotent.
+    The aggregation state keeps the maximum (time, rank, state) per flow. Each
+    micro-batch merges the flows it changed into the state table by taking the
+    larger entry, which is idempotent, and touches only the slices of runs
+    that they belong to (see :mod:`strata.plans.upserts`).
     """
-    spark = stream.sparkSession
-    create_database(spark, database)
-    target = qualified(database, table)
-    latest = stream.groupBy("run_id", "dataset").agg(
-        F.max(F.struct(F.col("logged_at"), state_rank("state").alias("rank"), F.col("state"))).alias("_l")
-    )
+    latest = stream.groupBy("run_id", "dataset").agg(_latest_state().alias("_l"))
+    columns = ["run_id", "dataset", "_l.state", "_l.logged_at"]
+
+    def newest(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return stored.unionByName(changes).groupBy("run_id", "dataset").agg(_latest_state().alias("_l")).select(*columns)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        if s.catalog.tableExists(target):
-            current = s.table(target).select(
-                "run_id", "dataset", F.struct("logged_at", state_rank("state").alias("rank"), "state").alias("_l")
-            )
-            combined = current.unionByName(batch).groupBy("run_id", "dataset").agg(F.max("_l").alias("_l"))
-        else:
-            combined = batch
-        rows = combined.select(
-            "run_id", "dataset", F.col("_l.state").alias("state"), F.col("_l.logged_at").alias("logged_at")
-        )
-        overwrite_table(s, rows, database, table)
+        merge_rows(batch.select(*columns), database, table, "run_id", newest, slice_runs)
 
     writer = latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
     return run_until_caught_up(writer)
 
 
+def _latest_state():
+    return F.max(F.struct(F.col("logged_at"), state_rank("state").alias("rank"), F.col("state")))
+
+
 # --- landed files ---------------------------------------------------------
 
 

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata import jobs
+from strata.functions.text import normalize_label
 from strata.operators import medallion as med
 from strata.sources.generator import generate_events, generate_fixed_events
 from tests.conftest import BRONZE_SCHEMA
@@ -119,6 +120,8 @@ def test_normalized_labels(spark):
     rows = [(1, " View\t", 1.0, TS), (2, "vi\u0301ew", 1.0, TS), (3, "view\u200b", 1.0, TS), (4, "  ", 1.0, TS), (5, "CLICK", 1.0, TS)]
     out = {r["id"]: r["event_type"] for r in med.clean_events_normalized(spark.createDataFrame(rows, BRONZE_SCHEMA)).collect()}
     assert out == {1: "view", 2: "v\u00edew", 3: "view", 5: "click"}
+    for value in ("e\u200b\u0301", "\u200b \u200b", "I\u0307", "A\u030a"):
+        assert normalize_label(normalize_label(value)) == normalize_label(value)
 
 
 FEED_SCHEMA = "id bigint, event_type string, amount double, event_ts timestamp, user_id bigint, ingested_at timestamp"

@@ -6,6 +6,7 @@ from strata.functions.landing import DEFAULT_PREFIX
 from strata.operators import flowlog as flg
 from strata.operators import medallion as med
 from strata.plans import tables as tbl
+from strata.plans.upserts import read_sliced
 from strata.streaming import feeds as stm
 
 T0 = dt.datetime(2024, 1, 1)
@@ -88,7 +89,29 @@ def test_flow_state_stream_equals_batch(spark, scratch_dir):
                 spark.readStream.format("parquet").schema(schema).load(source), db, "state", f"{scratch_dir}/cp"
             )
     expected = flg.latest_flow_state(spark.createDataFrame(first + second, schema_text))
-    assert _rows(spark.table(tbl.qualified(db, "state"))) == _rows(expected)
+    assert _rows(read_sliced(spark, db, "state")) == _rows(expected)
+
+
+def test_bronze_stream_goes_on_after_the_catalog_is_lost(spark, scratch_dir):
+    source, files = os.path.join(scratch_dir, "feed"), os.path.join(scratch_dir, "bronze")
+    first, second = _feed_batches()
+    schema = spark.createDataFrame([], FEED_SCHEMA).schema
+    db = f"bronze_{uuid.uuid4().hex[:8]}"
+
+    def load(rows, name):
+        _land(spark, rows, FEED_SCHEMA, source, name)
+        stream = spark.readStream.format("parquet").schema(schema).load(source)
+        stm.bronze_by_day_stream(stream, db, "bronze", files, f"{scratch_dir}/progress")
+
+    bronze = lambda: _rows(stm.read_output(spark, db, "bronze", ["id", "event_type", "amount", "event_ts"]))
+    expected = lambda rows: _rows(spark.createDataFrame(rows, FEED_SCHEMA).select("id", "event_type", "amount", "event_ts"))
+    load(first, "p1")
+    spark.sql(f"DROP TABLE {db}.bronze")  # only the catalog forgets it
+    tbl.reattach_table(spark, db, "bronze", files)
+    assert bronze() == expected(first)
+    late = [(9, "view", 1.0, T0, 1, T0 + dt.timedelta(days=3))]
+    load(second + late, "p2")
+    assert bronze() == expected(first + second + late)
 
 
 def test_landed_lines_wait_until_their_file_is_listed(spark, scratch_dir):

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from strata.operators import medallion as med
 from strata.plans import medallion as flow
 from strata.plans import tables as tbl
+from strata.plans import upserts as ups
 from strata.plans import views as vw
 from strata.sources.generator import generate_fixed_events
 
@@ -185,27 +186,59 @@ def test_database_create_and_drop_are_repeatable(spark, scratch_dir):
     assert tbl.database_state(spark, db) == (db, False, 0)
 
 
-def test_old_table_survives_a_swap_that_fails(spark, monkeypatch):
-    from strata.plans import tables as tbl
-
-    database = tbl.unique_name("swap_case")
+@pytest.mark.parametrize("step", ["_publish", "_versions"])
+def test_a_crash_at_any_point_leaves_a_readable_table(spark, monkeypatch, step):
+    database = tbl.unique_name("crash_case")
     tbl.create_database(spark, database)
-    tbl.overwrite_table(spark, spark.range(3), database, "t")
-    rename = tbl._rename
+    tbl.overwrite_table(spark, spark.range(3), database, "t", "old")
+
+    def crash(*args):
+        raise RuntimeError("lost the process")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(tbl, step, crash)
+        tbl.overwrite_table(spark, spark.range(5).withColumn("x", F.lit(1)), database, "t", "new")
+    switched = step == "_versions"
+    assert spark.table(f"{database}.t").count() == (5 if switched else 3)
+    assert spark.table(f"{database}.t").columns == (["id", "x"] if switched else ["id"])
+    assert tbl.table_comment(spark, database, "t") == ("new" if switched else "old")
+    tbl.overwrite_table(spark, spark.range(7), database, "t")
+    assert spark.table(f"{database}.t").count() == 7 and tbl.table_comment(spark, database, "t") is None
+    assert len(spark.catalog.listTables(database)) == 2  # the table and its current version
+    tbl.drop_database(spark, database)
 
-    def fail(spark, database, old, new):
-        if tbl.STAGING_MARK in old:
-            raise RuntimeError("lost the catalog")
-        rename(spark, database, old, new)
 
-    monkeypatch.setattr(tbl, "_rename", fail)
-    with pytest.raises(RuntimeError):
+def test_a_registered_table_lost_during_its_first_overwrite_comes_back(spark, scratch_dir, monkeypatch):
+    database = tbl.unique_name("adopt_case")
+    spark.range(4).selectExpr("id", "id % 2 as part").write.partitionBy("part").parquet(f"{scratch_dir}/t")
+    tbl.reattach_table(spark, database, "t", f"{scratch_dir}/t")
+    assert spark.table(f"{database}.t").where("part = 1").count() == 2
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(tbl, "_publish", lambda *args: 1 / 0)
         tbl.overwrite_table(spark, spark.range(5), database, "t")
-    assert spark.table(f"{database}.t").count() == 3
-    monkeypatch.undo()
-    rename(spark, database, "t", f"t{tbl.ASIDE_MARK}")  # a crash between the two renames
     tbl.restore_table(spark, database, "t")
-    assert spark.table(f"{database}.t").count() == 3
+    assert spark.table(f"{database}.t").count() == 4
     tbl.overwrite_table(spark, spark.range(5), database, "t")
     assert spark.table(f"{database}.t").count() == 5
+    assert spark.read.parquet(f"{scratch_dir}/t").count() == 4
+
+
+def test_merges_replace_only_the_slices_they_touch(spark):
+    database = tbl.unique_name("merge_case")
+    rows = lambda ids, value: spark.createDataFrame([(i, value) for i in ids], "id bigint, value int")
+
+    def newest(stored, changes):
+        return stored.join(changes, "id", "left_anti").unionByName(changes)
+
+    def merge(ids, value):
+        return ups.merge_rows(rows(ids, value), database, "t", "id", newest, slice_ids=10)
+
+    assert merge([], 0) == []
+    assert merge([-3, *range(5, 40)], 1) == [-1, 0, 1, 2, 3]
+    before = set(spark.table(f"{database}.t").inputFiles())
+    assert merge([12, 55], 2) == merge([12, 55], 2) == [1, 5]
+    after = set(spark.table(f"{database}.t").inputFiles())
+    assert len(before - after) == 1 and len(after - before) == 2
+    found = {r["id"]: r["value"] for r in ups.read_sliced(spark, database, "t").collect()}
+    assert found == {i: 1 for i in [-3, *range(5, 40)]} | {12: 2, 55: 2}
     tbl.drop_database(spark, database)
