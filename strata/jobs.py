@@ -196,14 +196,6 @@ def table_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(tbl.qualified(database, flow.SILVER))
 
 
-def database_create(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Create the ``events`` database under the storage root, twice."""
-    location = f"{tbl.storage_root(spark)}/strata-databases/events.db"
-    for _ in range(2):
-        tbl.create_database(spark, "events", location)
-    return tbl.database_state_frame(spark, "events")
-
-
 def database_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = tbl.storage_root(spark)
     tbl.create_database(spark, "events", f"{root}/strata-databases/events.db")
@@ -568,7 +560,7 @@ def view_dependency_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def view_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
     views, specs, catalog = _definitions(spark, tables_dir)
     edges = gph.view_edges(gph.resolved_reads(views, specs, catalog))
-    return gph.cycle_members(gph.cyclic_reach(gph.view_keys(views, specs), edges)).select(
+    return gph.cycle_members(gph.cyclic_reach(edges)).select(
         "pipeline_id", F.col("view").alias("view_name"), "group_size"
     )
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.events import MICROS_PER_SECOND, floor_div, utc_date, whole_millis_between, whole_seconds_between
+from strata.functions.events import utc_date, whole_millis_between, whole_seconds_between
 
 # Flow states in the order that breaks ties between rows logged at the same
 # instant: a later state in this list wins.
@@ -142,47 +142,35 @@ def refresh_reliability_daily(runs: DataFrame) -> DataFrame:
     )
 
 
-OVERLAP_BUCKET_SECONDS = 900
-
-
-def overlapping_runs(runs: DataFrame, bucket_seconds: int = OVERLAP_BUCKET_SECONDS) -> DataFrame:
+def overlapping_runs(runs: DataFrame) -> DataFrame:
     """Pairs of runs of one pipeline whose spans ``[started_at, finished_at)``
     overlap (``a.start < b.end`` and ``b.start < a.end``); a run that never
-    finished covers all later time.
-
-    A bucketed range join, not a self-join per pipeline: each run is listed
-    once under the time bucket it starts in, and finished runs once under
-    every bucket their span covers. Joining on (pipeline, bucket) finds every
-    overlapping pair exactly once, at the bucket where the later-starting run
-    begins, and a busy pipeline is split across as many buckets as its runs
-    cover. Open runs overlap every later run, so they are joined on the
-    pipeline alone.
+    finished covers all later time, and one that ends when it starts overlaps the runs
+    that it lies inside of.
+
+    An interval join in time buckets as wide as the runs are long, to the next
+    power of two, so that a run lies in at most two buckets however long it is.
+    A run meets earlier ones of each length in the one bucket that holds its
+    start. That finds every overlapping pair once, where the later run begins,
+    and spreads a busy pipeline over its buckets. Open runs overlap every later
+    run, so they are joined on the pipeline alone.
     """
-    width = bucket_seconds * MICROS_PER_SECOND
-    base = runs.where(F.col("started_at").isNotNull()).select(
-        "pipeline_id",
-        "run_id",
-        F.unix_micros("started_at").alias("_s"),
-        F.unix_micros("finished_at").alias("_e"),
-    )
-    spans = base.select("pipeline_id", F.col("run_id").alias("_a"), F.col("_s").alias("_as"), F.col("_e").alias("_ae"))
-    buckets = F.sequence(floor_div(F.col("_as"), width), floor_div(F.col("_ae") - 1, width))
-    finished = spans.where("_ae > _as").withColumn("_b", F.explode(buckets))
-    starting = base.select(
-        "pipeline_id",
-        F.col("run_id").alias("_c"),
-        F.col("_s").alias("_cs"),
-        F.col("_e").alias("_ce"),
-        floor_div(F.col("_s"), width).alias("_b"),
-    )
-    earlier = (F.col("_as") < F.col("_cs")) | ((F.col("_as") == F.col("_cs")) & (F.col("_a") < F.col("_c")))
-    overlap = (F.col("_ae").isNull() | (F.col("_cs") < F.col("_ae"))) & (
-        F.col("_ce").isNull() | (F.col("_as") < F.col("_ce"))
-    )
-    closed = finished.join(starting, ["pipeline_id", "_b"])
-    open_ended = spans.where("_ae is null").join(starting, "pipeline_id")
-    pairs = closed.unionByName(open_ended.select(closed.columns)).where(earlier & overlap)
-    return pairs.select(
+    start, end = F.unix_micros("started_at"), F.unix_micros("finished_at")
+    base = runs.select("pipeline_id", "run_id", start.alias("_s"), end.alias("_e")).where("_s is not null")
+    earlier = base.select("pipeline_id", F.col("run_id").alias("_a"), F.col("_s").alias("_as"), F.col("_e").alias("_ae"))
+    later = base.select("pipeline_id", F.col("run_id").alias("_c"), F.col("_s").alias("_cs"), F.col("_e").alias("_ce"))
+
+    closed = earlier.where("_ae > _as").withColumn("_power", F.length(F.bin(F.col("_ae") - F.col("_as") - 1)))
+    places = F.array_distinct(F.array(F.expr("shiftright(_as, _power)"), F.expr("shiftright(_ae - 1, _power)")))
+    powers = [row[0] for row in closed.select("_power").distinct().collect()]  # 64 at most
+    starts = later.withColumn("_power", F.explode(F.array(*map(F.lit, powers)).cast("array<int>")))
+    starts = starts.withColumn("_b", F.expr("shiftright(_cs, _power)"))
+    pairs = closed.withColumn("_b", F.explode(places)).join(starts, ["pipeline_id", "_power", "_b"]).select("pipeline_id", "_a", "_as", "_ae", "_c", "_cs", "_ce")
+    open_ended = earlier.where("_ae is null").join(later, "pipeline_id").select(pairs.columns)
+    first = (F.col("_as") < F.col("_cs")) | ((F.col("_as") == F.col("_cs")) & (F.col("_a") < F.col("_c")))
+    overlap = F.expr("(_ae is null or _cs < _ae) and (_ce is null or _as < _ce)")
+    found = pairs.unionByName(open_ended).where(first & overlap)
+    return found.select(
         "pipeline_id",
         F.least("_a", "_c").alias("run_id"),
         F.greatest("_a", "_c").alias("other_run_id"),

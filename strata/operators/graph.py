@@ -16,7 +16,9 @@ driver:
   Each round's result is checkpointed to the shared checkpoint folder to cut
   lineage;
 * a view lies on a cycle exactly when it reaches itself; its cycle group is
-  the set of views it reaches that also reach it;
+  the set of views it reaches that also reach it. Only edges that can be part
+  of a cycle enter this closure: views that read no other view, or that none
+  reads, are taken away from both ends of every chain first;
 * refresh levels are assigned round by round, a view getting its level once
   all views it reads have one.
 
@@ -30,7 +32,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.plans.tables import ensure_checkpoint_dir
+from strata.plans.tables import ensure_checkpoint_dir, kept_rows
 
 MISSING_INPUT = "missing_input"
 UNKNOWN_COLUMN = "unknown_column"
@@ -122,17 +124,17 @@ def closure(edges: DataFrame) -> DataFrame:
     """``(pipeline_id, view, upstream, depth)`` for every view reachable in
     one or more hops, with the fewest hops. Each round joins the known paths
     with each other, which doubles their length, until no pair is new."""
-    found = _checkpoint(edges.withColumn("depth", F.lit(1)))
-    known, count = -1, found.count()
+    found, count = kept_rows(edges.withColumn("depth", F.lit(1)), "paths")
+    known = 0
     while count > known:
         onward = found.select("pipeline_id", F.col("view").alias("upstream"), F.col("upstream").alias("_next"), F.col("depth").alias("_more"))
         longer = found.join(onward, ["pipeline_id", "upstream"]).select(
             "pipeline_id", "view", F.col("_next").alias("upstream"), (F.col("depth") + F.col("_more")).alias("depth")
         )
-        found = _checkpoint(
-            found.unionByName(longer).groupBy("pipeline_id", "view", "upstream").agg(F.min("depth").alias("depth"))
+        known = count
+        found, count = kept_rows(
+            found.unionByName(longer).groupBy("pipeline_id", "view", "upstream").agg(F.min("depth").alias("depth")), "paths"
         )
-        known, count = count, found.count()
     return found
 
 
@@ -183,13 +185,27 @@ def dependency_levels(keys: DataFrame, edges: DataFrame) -> DataFrame:
     return _leveled(keys, edges).select("pipeline_id", F.col("view").alias("view_name"), F.col("level").cast("int").alias("level"))
 
 
-def cyclic_reach(keys: DataFrame, edges: DataFrame) -> DataFrame:
-    """The closure of only those edges that can be part of a cycle: the ones
-    between views without a level."""
-    stuck = _checkpoint(_leveled(keys, edges).where(F.col("level").isNull()).select("pipeline_id", "view"))
-    core = edges.join(stuck, ["pipeline_id", "view"], "left_semi").join(
-        stuck.withColumnRenamed("view", "upstream"), ["pipeline_id", "upstream"], "left_semi"
-    )
+WORTHWHILE = 0.9
+
+
+def cyclic_reach(edges: DataFrame) -> DataFrame:
+    """The closure of only those edges that can be part of a cycle.
+
+    An edge stays while its upstream view reads some view and its own view is
+    read by some. Each trim shortens every chain at both ends, so that edges
+    outside and between cycles are soon gone; often none are left. Trimming ends
+    when a round removes few edges, as the closure sorts out the rest.
+    """
+    core, count = kept_rows(edges, "edges")
+    known = 2 * count
+    while count < WORTHWHILE * known:
+        readers = core.select("pipeline_id", F.col("view").alias("upstream"))
+        read = core.select("pipeline_id", F.col("upstream").alias("view"))
+        trimmed = core.join(readers, ["pipeline_id", "upstream"], "left_semi").join(read, ["pipeline_id", "view"], "left_semi")
+        known = count
+        core, count = kept_rows(trimmed, "edges")
+    if not count:
+        return core.select("pipeline_id", "view", "upstream", F.lit(1).alias("depth"))
     return closure(core.select("pipeline_id", "view", "upstream"))
 
 
@@ -249,7 +265,7 @@ def validate_definitions(views: DataFrame, specs: DataFrame, catalog: DataFrame,
     ).select("pipeline_id", F.col("view").alias("view_name"), F.lit(UNKNOWN_COLUMN).alias("problem"), F.col("ref").alias("subject"))
 
     if reach is None:
-        reach = cyclic_reach(keys, view_edges(reads))
+        reach = cyclic_reach(view_edges(reads))
     cyc = reach.where(F.col("view") == F.col("upstream")).select(
         "pipeline_id", F.col("view").alias("view_name"), F.lit(CYCLE).alias("problem"), F.lit(None).cast("string").alias("subject")
     )

@@ -10,7 +10,8 @@ landing of the same name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.events import utc_date, whole_seconds_between
@@ -150,3 +151,39 @@ FROM consumed_files
 WHERE path IS NOT NULL
 GROUP BY path, modification_time, length
 """
+
+
+NAME_FOLDER = "landed_path"
+
+
+def folder_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files in a landing folder, at any depth: ``path``,
+    ``modification_time`` and ``length``. Their contents are not read, and a
+    folder that does not exist has no files.
+
+    A file inside a folder named ``landed_path=<name>`` is listed under that
+    name. Partitioned writers keep object names this way that a file system
+    would not allow, with special characters as ``%`` and two digits.
+    """
+    try:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "path string, modification_time timestamp, length bigint")
+    name = F.regexp_extract("path", f"/{NAME_FOLDER}=([^/]*)/", 1)
+    name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return files.select(
+        F.when(name != "", name).otherwise(F.col("path")).alias("path"), F.col("modificationTime").alias("modification_time"), "length"
+    )
+
+
+def compare_with_listing(files: DataFrame, listing: DataFrame, **match) -> DataFrame:
+    """Markers found in a folder against those in a listing, one row for each
+    path: ``in_folder``, ``in_listing`` and ``file_bytes``, the size of the
+    file found (null if none). Repeated rows of the listing change nothing."""
+    found = files.where(is_marker(**match)).groupBy("path").agg(F.sum("length").alias("file_bytes"))
+    listed = listing.where(is_marker(**match)).select("path", F.lit(True).alias("listed")).distinct()
+    return found.join(listed, "path", "full_outer").select(
+        "path", F.col("file_bytes").isNotNull().alias("in_folder"), F.col("listed").isNotNull().alias("in_listing"), "file_bytes"
+    )

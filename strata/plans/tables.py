@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 VERSION_MARK = "__version_"
@@ -54,6 +54,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def kept_rows(df: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """``df`` written to a new folder on shared storage and read back, and how
+    many rows it has. It cuts the lineage in one job, where ``checkpoint()``
+    and a count need three."""
+    spark = df.sparkSession
+    observation = Observation()
+    path = f"{storage_root(spark)}/strata-kept/{unique_name(name)}"
+    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), observation.get["rows"]
+
+
 def unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
@@ -133,8 +144,6 @@ def overwrite_table(
     version = f"{table}{VERSION_MARK}{uuid.uuid4().hex[:8]}"
     observation = None
     if observe:
-        from pyspark.sql import Observation
-
         observation = Observation(f"rows_{version}")
         df = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     writer = df.write.mode("error").format("parquet")

@@ -101,7 +101,7 @@ def test_long_chain_with_a_cycle_in_the_middle(spark):
     levels = {(r[0], r[1]): r[2] for r in gph.dependency_levels(keys, edges).collect()}
     assert all(levels[1, f"v{i}"] == i for i in range(40))
     assert levels[2, "source"] == 0 and {levels[2, v] for v in ("a", "b", "above", "top")} == {None}
-    members = gph.cycle_members(gph.cyclic_reach(keys, edges)).collect()
+    members = gph.cycle_members(gph.cyclic_reach(edges)).collect()
     assert sorted(tuple(r) for r in members) == [(2, "a", 2), (2, "b", 2)]
     depth = {(r[1], r[2]): r[3] for r in gph.closure(edges.where("pipeline_id = 1")).collect()}
     assert len(depth) == 40 * 39 // 2 and depth["v39", "v0"] == 39

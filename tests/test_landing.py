@@ -5,7 +5,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from strata.functions.landing import LINE_BLANK, LINE_INVALID, LINE_VALID, parse_lines
+from strata.functions.landing import DEFAULT_PREFIX, LINE_BLANK, LINE_INVALID, LINE_VALID, parse_lines
 from strata.operators import landing as lnd
 from strata.plans import arrival as arr
 from strata.plans import medallion as flow
@@ -154,3 +154,23 @@ def test_text_after_the_object_is_invalid(spark):
     assert [r["line_kind"] for r in rows.collect()] == ["valid"] * 2 + ["invalid"] * 5 + ["blank", "invalid"]
     plan = rows.where("line_kind = 'valid'")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.lower().count("parse_json") + plan.lower().count("parsejson") <= 1
+
+
+def test_folder_scan_against_a_listing(spark, scratch_dir):
+    folder = f"{scratch_dir}/landing"
+    assert lnd.folder_files(spark, folder).count() == 0  # nothing has landed yet
+    inside = f"{DEFAULT_PREFIX}2024/a b+c%20.json"
+    names = [inside, f"{DEFAULT_PREFIX}only here.json", f"{DEFAULT_PREFIX}_hidden.json", f"{DEFAULT_PREFIX}note.txt", "s3a://elsewhere/x.json"]
+    rows = spark.createDataFrame([(name, "{}") for name in names] + [(inside, "more")], "landed_path string, body string")
+    rows.coalesce(1).write.partitionBy("landed_path").text(folder)
+    t = dt.datetime(2024, 1, 1)
+    listed = [(inside, t, 9), (inside, t, 9), (f"{DEFAULT_PREFIX}gone.json", t, 5), (f"{DEFAULT_PREFIX}empty.json", t, 0)]
+    listing = spark.createDataFrame(listed, "path string, modification_time timestamp, length bigint")
+    found = {tuple(row) for row in lnd.compare_with_listing(lnd.folder_files(spark, folder), listing).collect()}
+    assert found == {(inside, True, True, 8), (names[1], True, False, 3), (f"{DEFAULT_PREFIX}gone.json", False, True, None)}
+
+
+def test_folder_scan_lists_plain_files_at_any_depth(spark, scratch_dir):
+    spark.createDataFrame([("x",)], "body string").coalesce(1).write.text(f"{scratch_dir}/in/2024/05")
+    files = lnd.folder_files(spark, f"{scratch_dir}/in").collect()
+    assert [row["length"] for row in files] == [2] and "/in/2024/05/part-" in files[0]["path"]

@@ -84,7 +84,7 @@ def test_overlapping_runs_match_pairwise_check(spark):
     for run in range(300):
         pipe = rng.choice([1, 1, 1, 2, 3])
         start = BASE + dt.timedelta(minutes=rng.randint(0, 5000))
-        end = None if rng.random() < 0.03 else start + dt.timedelta(minutes=rng.choice([0, 1, 5, 30, 200, 2000]))
+        end = None if rng.random() < 0.03 else start + dt.timedelta(minutes=rng.choice([0, 1, 5, 30, 200, 2000, 600_000]))
         rows.append((run, pipe, start if rng.random() > 0.02 else None, end))
     df = spark.createDataFrame(rows, "run_id bigint, pipeline_id bigint, started_at timestamp, finished_at timestamp")
     far = dt.datetime(9999, 1, 1)
@@ -95,7 +95,7 @@ def test_overlapping_runs_match_pairwise_check(spark):
                 ea, eb = a[3] or far, b[3] or far
                 if a[2] < eb and b[2] < ea:
                     expected.add((a[1], a[0], b[0]))
-    got = [tuple(r) for r in flg.overlapping_runs(df, bucket_seconds=1800).collect()]
+    got = [tuple(r) for r in flg.overlapping_runs(df).collect()]
     assert len(got) == len(set(got))
     assert set(got) == expected
 
