@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 14
-TRUSTED_ROWS = 20_000
 LEAST_RATIO = -0.25
 LEAST_WORDS = 50
 SPACES = " \t\n\x0b\f\r"
@@ -53,13 +52,12 @@ def total_weight(tokens: str, weights: Column) -> Column:
 def bucket_weights(documents: DataFrame, labels: DataFrame) -> Column:
     """The log-likelihood ratio of every bucket, in their order, as a constant.
 
-    All documents count for the corpus. The trusted side is up to
-    ``TRUSTED_ROWS`` documents that ``labels`` calls good, picked by a hash.
+    All documents count for the corpus, and all that ``labels`` calls good for
+    the trusted side. Without any of these, every ratio is zero.
     """
-    trusted = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
-    trusted = trusted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_ROWS).withColumn("trusted", F.lit(1))
+    trusted = labels.where("quality = 1 and doc_id is not null").select("doc_id", F.lit(1).alias("trusted")).distinct()
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    rows = documents.select("doc_id", text.alias("text")).join(F.broadcast(trusted), "doc_id", "left")
+    rows = documents.select("doc_id", text.alias("text")).join(trusted, "doc_id", "left")
     counts = (
         rows.select("trusted", tokens_of(F.col("text")).alias("tokens"))
         .select("trusted", F.explode(hashed_ngrams("tokens")).alias("bucket"))
@@ -73,7 +71,8 @@ def bucket_weights(documents: DataFrame, labels: DataFrame) -> Column:
 
     def ratio(row: Column) -> Column:
         good = (row["trusted"] + 1) / (F.col("total.trusted") + BUCKETS)
-        return F.log(good) - F.log((row["seen"] + 1) / (F.col("total.seen") + BUCKETS))
+        known = F.log(good) - F.log((row["seen"] + 1) / (F.col("total.seen") + BUCKETS))
+        return F.when(F.col("total.trusted") > 0, known).otherwise(0.0)
 
     weights = filled.agg(total, table).select(F.transform("buckets", ratio).alias("weights")).first()["weights"]
     return F.split(F.lit(" ".join(map(repr, weights))), " ").cast("array<double>")

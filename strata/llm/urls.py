@@ -2,8 +2,8 @@
 
 The trees see only the spelling of a URL: its length and depth, the shares of
 digits and marks, the entropy of its characters, the number of parameters, and
-how often and how often blocked its top-level domain is among the labelled
-URLs. They learn from URLs that a rule has judged.
+how often its top-level domain occurs and how often rules block it. They learn
+from URLs that a rule has judged.
 """
 
 from __future__ import annotations
@@ -84,26 +84,29 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]] = RULES, sample: i
     rows = rows.withColumns({"host": host, "path": path}).withColumn("match", matching_rule(rules))
     rows = lexical_features(rows)
 
-    known = rows.where("match is not null").withColumn("blocked", (F.col("match.verdict") == "block").cast("double"))
-    known = stored(known.orderBy(F.xxhash64("url"), "page_id").limit(sample).drop("match"), "labelled_urls")
-    seen, blocked = [0.0] * SUFFIX_BUCKETS, [0.5] * SUFFIX_BUCKETS
-    for row in known.groupBy("suffix").agg(F.count("*").alias("n"), F.sum("blocked").alias("blocked")).collect():
+    rows = rows.withColumn("blocked", F.when(F.col("match").isNotNull(), (F.col("match.verdict") == "block").cast("double")))
+    counts = rows.groupBy("suffix").agg(F.count("*").alias("n"), F.count("blocked").alias("judged"), F.sum("blocked").alias("blocked")).collect()
+    usual = sum(row["blocked"] or 0 for row in counts) / max(sum(row["judged"] for row in counts), 1)
+    seen, share = [0.0] * SUFFIX_BUCKETS, [usual] * SUFFIX_BUCKETS
+    for row in counts:
         seen[row["suffix"]] = row["n"] ** 0.5
-        blocked[row["suffix"]] = (row["blocked"] + 1) / (row["n"] + 2)
-    table = pages.sparkSession.createDataFrame([(seen, blocked)], "seen array<double>, blocked array<double>")
-    statistics = {
-        "suffix_seen": F.get(table.select("seen").scalar(), F.col("suffix")),
-        "suffix_blocked": F.get(table.select("blocked").scalar(), F.col("suffix")),
-    }
+        share[row["suffix"]] = ((row["blocked"] or 0) + 2 * usual) / (row["judged"] + 2)
+    table = pages.sparkSession.createDataFrame([(seen, share)], "seen array<double>, share array<double>")
+    of_suffix = lambda column: F.get(table.select(column).scalar(), F.col("suffix"))
+    rows = rows.withColumns({"suffix_seen": of_suffix("seen"), "suffix_blocked": of_suffix("share")})
+
+    known = stored(rows.where("match is not null").orderBy(F.xxhash64("url"), "page_id").limit(sample).drop("match"), "labelled_urls")
     verdicts = [row["blocked"] for row in known.select("blocked").distinct().collect()]
     if len(verdicts) < 2:
         scored = rows.withColumn("score", F.lit(verdicts[0] if verdicts else 0.0))
     else:
         gather = VectorAssembler(inputCols=FEATURES, outputCol="features")
         trees = GBTClassifier(labelCol="blocked", maxIter=15, maxDepth=4, seed=7)
-        train = gather.transform(known.withColumns(statistics)).select("features", "blocked").coalesce(4)
+        # Half of the URLs hide their suffix, as those of suffixes without a rule do.
+        hidden = F.when(F.pmod(F.xxhash64("url", F.lit("hide")), F.lit(2)) == 0, usual).otherwise(F.col("suffix_blocked"))
+        train = gather.transform(known.withColumn("suffix_blocked", hidden)).select("features", "blocked").coalesce(4)
         model = trees.fit(train)
-        scored = model.transform(gather.transform(rows.withColumns(statistics)))
+        scored = model.transform(gather.transform(rows))
         scored = scored.withColumn("score", vector_to_array("probability")[1])
     own = F.when(F.col("score") >= 0.5, "block").otherwise("allow")
     return scored.select(

@@ -56,3 +56,10 @@ def test_rules_equal_a_count_by_hand(documents, labels):
         if r["doc_id"] < 1000:
             assert r["kept"] == (r["doc_id"] % 3 != 0)
     assert quality_rules(documents(texts).limit(0), labels([])).count() == 0
+
+
+def test_without_trusted_texts_only_the_base_rules_reject(documents, labels):
+    texts = {i: " ".join(f"w{i * k}" for k in range(1, 80)) for i in range(20)} | {20: "too short"}
+    for marks in ([], [(1, 0, 0)], [(99, 1, 0)]):
+        rows = quality_rules(documents(texts), labels(marks)).collect()
+        assert len(rows) == 21 and all(r["kept"] != r["base_failed"] and r["ratio"] == 0 for r in rows)
