@@ -39,7 +39,7 @@ from strata.llm.storage import stored
 
 WORDS = 4
 PERCENT = 85
-GROUPS = 256
+GROUPS = 128
 STEP = 1.4
 LEAF = 32
 BLOCK = 1024
@@ -156,11 +156,18 @@ def _cell_members(sets: DataFrame) -> DataFrame:
 
 
 def _divided(members: DataFrame, links: DataFrame) -> DataFrame:
-    """The cells whose ``members`` are in different components, with the ``component`` of each."""
+    """The cells whose ``members`` are in different components, with the ``component`` of each.
+
+    Of cells with the same members, as groups of copies have many, one is enough.
+    """
     components = stored(connected_components(links).toDF("doc_id", "component"), "components")
     located = members.drop("component").join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    ends = located.groupBy("cell").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one <> other")
-    return located.join(ends.select("cell"), "cell", "left_semi")
+    mark = lambda salt: F.bit_xor(F.xxhash64("doc_id", F.lit(salt)))
+    ends = located.groupBy("cell").agg(
+        F.min("component").alias("one"), F.max("component").alias("other"), F.struct(F.count("*"), mark(1), mark(2)).alias("who")
+    )
+    chosen = ends.where("one <> other").groupBy("who").agg(F.min("cell").alias("cell"))
+    return located.join(chosen.select("cell"), "cell", "left_semi")
 
 
 def _apart(members: DataFrame, every: bool) -> DataFrame:

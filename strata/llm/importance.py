@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.storage import stored
+
 BUCKETS = 1 << 14
 LEAST_RATIO = -0.25
 LEAST_WORDS = 50
@@ -56,6 +58,7 @@ def bucket_weights(documents: DataFrame, labels: DataFrame) -> Column:
     the trusted side. Without any of these, every ratio is zero.
     """
     trusted = labels.where("quality = 1 and doc_id is not null").select("doc_id", F.lit(1).alias("trusted")).distinct()
+    trusted = stored(trusted, "trusted_documents")  # Spark then knows its size, and moves the texts only if it is large
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = documents.select("doc_id", text.alias("text")).join(trusted, "doc_id", "left")
     counts = (
