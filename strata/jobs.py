@@ -20,6 +20,7 @@ from strata.operators import graph as gph
 from strata.operators import landing as lnd
 from strata.operators import medallion as med
 from strata.operators import reports as rep
+from strata.operators import risk as rsk
 from strata.operators import sessions as ses
 from strata.plans import arrival as arr
 from strata.plans import incremental as inc
@@ -429,6 +430,12 @@ def overlapping_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flg.overlapping_runs(read_table(spark, tables_dir, "refresh_runs"))
 
 
+def failure_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Risk of failure of every refresh run, from a model of the earlier ones."""
+    names = ("refresh_runs", "run_conditions", "pipeline_views")
+    return rsk.failure_risk(*(read_table(spark, tables_dir, name) for name in names))
+
+
 # --- landing area ---------------------------------------------------------
 
 
