@@ -28,7 +28,7 @@ from strata.llm.storage import stored
 
 WINDOW = 10
 LEAST_WORDS = 6
-# Units of measure and currencies that follow or precede a number.
+# Units of measure and currencies; they count as such only next to a number.
 UNITS = """mm cm m km in ft yd mi mg g kg t oz lb lbs ml l gal s sec min h hr hrs day days week weeks month months year
 years second seconds minute minutes hour hours meter meters metre metres kilometer kilometers kilometre kilometres mile
 miles foot feet inch inches gram grams kilogram kilograms pound pounds ounce ounces liter liters litre litres percent
@@ -60,7 +60,7 @@ class Template(dict):
         elif token[0].isdigit():
             value = int(_NUMBER)
         elif token in self.units:
-            value = int(_UNIT)
+            value = self.words[token.encode()] & ~3 | _SLOT
         else:
             kind = _TITLE if len(token) > 1 and token[0].isupper() and token[1:].islower() else _WORD
             value = self.words[token.lower().encode("utf-8", "surrogatepass")] & ~3 | kind
@@ -77,6 +77,9 @@ class Words:
     def __init__(self, text: str | None, template: Template):
         tokens = _TOKEN.findall(text or "")
         codes = np.fromiter(map(template.__getitem__, tokens), np.uint64, len(tokens))
+        number = np.concatenate([[False], codes == _NUMBER, [False]])
+        units = (codes & np.uint64(3) == _SLOT) & ~number[1:-1]
+        codes = np.where(units, np.where(number[:-2] | number[2:], _UNIT, codes & ~np.uint64(3)), codes)
         before = np.concatenate([[np.uint64(_END)], codes[:-1]])
         kinds = codes & np.uint64(3)
         names = (kinds == _TITLE) & ((before & np.uint64(3)) != _END)

@@ -20,8 +20,11 @@ COPYRIGHT_LINE = "^[^\\p{L}(©]*(copyright\\b(?! holder| notice)|\\(c\\)|©|all
 
 TEXTS = Path(__file__).with_name("licence_texts")
 TERMS_END = "END OF TERMS AND CONDITIONS"
-# Characters of the canonical form by which the beginning of a text is found.
-START = 8
+# Characters of the canonical form by which lines that may begin a text are found, and by which they are compared further.
+START = 16
+HEAD = 48
+# Known texts up to this number are sent to all executors, about 100 bytes each.
+BROADCAST_TEXTS = 50_000
 
 # How one-line notices call the licences.
 NAMES = {
@@ -137,45 +140,53 @@ def run_of_lines(lines: Column, first: Column, length: Column) -> Column:
 def licence_scan(documents: DataFrame, licences: DataFrame) -> DataFrame:
     """Licences of every row of ``documents``: ``doc_id``, ``licences``, ``whole_text``.
 
-    Every run of whole lines is compared with the known texts by the digest of
-    its canonical form, so a text is found wherever it stands in a document and
-    however it is wrapped. ``licences`` lists in order what was found;
-    ``whole_text`` says that the document is nothing but a licence text. Null
-    and empty texts have none. Rows that share a ``doc_id`` share their
-    findings; other columns are ignored. ``licences`` is a list that fits into
-    a query.
+    Runs of whole lines that begin like a known text and are as long are joined
+    with the known texts by the digest of their canonical form, so a text is
+    found wherever it stands in a document and however it is wrapped.
+    ``licences`` lists in order what was found; ``whole_text`` says that the
+    document is nothing but a licence text. Null and empty texts have none.
+    Rows that share a ``doc_id``, null included, share their findings; other
+    columns are ignored. How the known texts begin and how long they are becomes
+    part of the query, so ``licences`` should list thousands of texts, not millions.
     """
     texts = licences.select("licence", F.array_join(canonical_lines("text"), "").alias("unit")).where("unit <> ''")
-    texts = texts.select("licence", F.left("unit", F.lit(START)).alias("start"), F.octet_length("unit").alias("length"), F.sha2("unit", 256).alias("digest"))
-    table = [row.asDict() for row in texts.distinct().collect()]
-    if not table:
+    known = texts.select("licence", F.sha2("unit", 256).alias("digest")).distinct()
+    shapes = texts.groupBy(F.left("unit", F.lit(HEAD)).alias("head"), F.octet_length("unit").alias("length")).count().collect()
+    if not shapes:
         return documents.select("doc_id", F.array().cast("array<string>").alias("licences"), F.lit(False).alias("whole_text"))
-    known = F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in table))
-    starts = sorted({row["start"] for row in table})
+    if sum(shape["count"] for shape in shapes) <= BROADCAST_TEXTS:
+        known = F.broadcast(known)
+    start = min(START, *(len(shape["head"]) for shape in shapes))
+    starts = sorted({shape["head"][:start] for shape in shapes})
+    lengths = F.array(*(F.struct(F.lit(shape["head"]).alias("head"), F.lit(shape["length"]).alias("length")) for shape in shapes))
 
-    def texts_in(lines: Column) -> Column:
-        def begin(line: Column, i: Column) -> Column:
-            two = F.concat(line, F.coalesce(F.get(lines, i + 1), F.lit("")))
-            return F.struct((i + 1).alias("first"), F.left(two, F.lit(START)).alias("start"))
+    def candidates(lines: Column) -> Column:
+        """Digest of every run of lines that may be a known text, and whether it is all there is."""
+        size = F.octet_length(F.array_join(lines, ""))
 
-        def texts_from(begin: Column) -> Column:
-            same = lambda text: (text["start"] == begin["start"]) & (
-                F.sha2(run_of_lines(lines, begin["first"], text["length"]), 256) == text["digest"]
-            )
-            whole = lambda text: text["length"] == F.octet_length(F.array_join(lines, ""))
-            return F.transform(F.filter(known, same), lambda text: F.struct(text["licence"].alias("licence"), whole(text).alias("whole")))
+        def beginning(i: Column, least: int) -> Column:
+            """Text from line ``i`` on with ``least`` characters or more; no line is empty."""
+            two = F.concat(F.get(lines, i), F.coalesce(F.get(lines, i + 1), F.lit("")))
+            return F.when(F.length(two) >= least, two).otherwise(F.array_join(F.slice(lines, i + 1, F.lit(least)), ""))
 
-        begins = F.filter(F.transform(lines, begin), lambda begin: begin["start"].isin(starts))
-        return F.flatten(F.transform(begins, texts_from))
+        def runs(i: Column) -> Column:
+            def run(shape: Column) -> Column:
+                text = run_of_lines(lines, i + 1, shape["length"])
+                return F.struct(F.sha2(text, 256).alias("digest"), (shape["length"] == size).alias("whole"))
+
+            fitting = F.transform(F.array(beginning(i, HEAD)), lambda text: F.filter(lengths, lambda shape: F.startswith(text, shape["head"])))
+            return F.transform(F.flatten(fitting), run)
+
+        numbers = F.transform(lines, lambda line, i: i)
+        return F.flatten(F.transform(F.filter(numbers, lambda i: F.left(beginning(i, start), F.lit(start)).isin(starts)), runs))
 
     # The lines are bound as a lambda's argument: as a column they would be made anew for each line.
     lines = F.filter(canonical_lines("text"), lambda line: line != "")
-    rows = documents.select("doc_id", F.flatten(F.transform(F.array(F.coalesce(lines, F.array().cast("array<string>"))), texts_in)).alias("texts"))
-    texts = rows.groupBy("doc_id").agg(F.flatten(F.collect_list("texts")).alias("texts"))
-    found = texts.select(
-        "doc_id", F.array_sort(F.array_distinct("texts.licence")).alias("licences"), F.exists("texts", lambda text: text["whole"]).alias("whole_text")
+    runs = documents.select("doc_id", F.explode(F.flatten(F.transform(F.array(lines), candidates))).alias("run")).select("doc_id", "run.*")
+    found = runs.join(known, "digest").groupBy(F.col("doc_id").alias("found_id")).agg(
+        F.array_sort(F.collect_set("licence")).alias("licences"), F.max("whole").alias("whole_text")
     )
-    return documents.select("doc_id").join(found, "doc_id", "left").select(
+    return documents.select("doc_id").join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left").select(
         "doc_id",
         F.coalesce("licences", F.array().cast("array<string>")).alias("licences"),
         F.coalesce("whole_text", F.lit(False)).alias("whole_text"),

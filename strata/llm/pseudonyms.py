@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import unicodedata
 from collections.abc import Callable, Iterator
+from functools import cache
 from hashlib import blake2b
 
 import pyarrow as pa
@@ -19,13 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
-# Characters that stand for each other in an address, by script and case.
-ALPHABETS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ", "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞ"]
+# Longer addresses are permuted in parts of so many characters.
+ADDRESS_PART = 64
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
-PATTERN = re.compile(
-    r"(?P<email>[^\W_](?:[\w.+%-]*\w)?(?=@[\w-]+(?:\.[\w-]+)+))"
-    r"|(?P<token>\b(?=\w*\d)(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})\b)"
-    r"|(?P<iban>\b[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b)"
+# What stands before the @; it is looked for only where a run of its characters begins, so that long words take linear time.
+ADDRESS = re.compile(r"(?<![\w.+%-])[._+%-]*+(?P<email>[^\W_](?:[\w.+%-]*\w)?)(?=@[\w-]++(?:\.[\w-]+)+)")
+VALUE = re.compile(
+    r"(?P<token>\b(?=\w*\d)(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})\b)"
+    r"|(?P<iban>\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b)"
     r"|(?P<ip>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d))"
     r"|(?P<date>(?<![\d./-])(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?![./-]?\d))"
     r"|(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)|\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|(?<![\d-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d-]))"
@@ -56,9 +59,20 @@ def luhn_valid(digits: str) -> bool:
 
 
 def refilled(form: str, digits: str) -> str:
-    """``form`` with its digits replaced in order."""
+    """``form`` with its digits replaced in order, each in its own script."""
     new = iter(digits)
-    return "".join(next(new) if c.isdigit() else c for c in form)
+    return "".join(chr(ord(c) - int(c) + int(next(new))) if c.isdecimal() else c for c in form)
+
+
+@cache
+def alphabet(c: str) -> str:
+    """Characters that may stand for ``c`` in an address: digits or letters of its script and case; else only itself."""
+    if c.isdecimal():
+        return "".join(chr(ord(c) - int(c) + i) for i in range(10))
+    if not c.isalpha():
+        return c
+    block = ord(c) & ~127
+    return "".join(d for d in map(chr, range(block, block + 128)) if unicodedata.category(d) == unicodedata.category(c))
 
 
 def _digits(text: str, key: bytes, kind: str, fits: Callable[[str], bool] = lambda _: True) -> str:
@@ -68,7 +82,7 @@ def _digits(text: str, key: bytes, kind: str, fits: Callable[[str], bool] = lamb
 
 
 def _address(text: str, key: bytes) -> str:
-    places = [next((a for a in ALPHABETS if c in a), c) for c in text]
+    places = [alphabet(c) for c in text]
     value, size = 0, 1
     for c, letters in zip(text, places):
         value, size = value * len(letters) + letters.index(c), size * len(letters)
@@ -81,9 +95,10 @@ def _address(text: str, key: bytes) -> str:
 
 def _date(text: str, key: bytes) -> str:
     forms = ["%Y-%m-%d"] if text[4] == "-" else ["%d.%m.%Y"] if text[2] == "." else ["%m/%d/%Y", "%d/%m/%Y"]
+    plain = "".join(str(int(c)) if c.isdecimal() else c for c in text)
     for form in forms:
         try:
-            day = dt.datetime.strptime(text, form).toordinal()
+            day = dt.datetime.strptime(plain, form).toordinal()
         except ValueError:
             continue
         if not FIRST_DAY <= day <= LAST_DAY:
@@ -91,7 +106,7 @@ def _date(text: str, key: bytes) -> str:
         late = form == "%d/%m/%Y"  # such dates have a day over 12, or they would read as month first
         fits = lambda n: not late or dt.date.fromordinal(FIRST_DAY + n).day > 12
         new = permuted(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, form, fits)
-        return dt.date.fromordinal(FIRST_DAY + new).strftime(form)
+        return refilled(text, "".join(filter(str.isdecimal, dt.date.fromordinal(FIRST_DAY + new).strftime(form))))
     return text
 
 
@@ -108,7 +123,7 @@ def _iban(text: str, key: bytes) -> str:
 def pseudonym(kind: str, text: str, key: bytes) -> str:
     """Another value of the same format; ``text`` itself if it is not valid in its format."""
     if kind == "email":
-        return _address(text, key)
+        return "".join(_address(text[i : i + ADDRESS_PART], key) for i in range(0, len(text), ADDRESS_PART))
     if kind == "token":
         new = f"{permuted(int(text, 16), 16 ** len(text), key, kind):0{len(text)}x}"
         return new if text == text.lower() else new.upper()
@@ -118,7 +133,8 @@ def pseudonym(kind: str, text: str, key: bytes) -> str:
         parts = [int(p) for p in text.split(".")]
         if max(parts) > 255:
             return text
-        return ".".join(map(str, permuted(int.from_bytes(parts, "big"), 1 << 32, key, kind).to_bytes(4, "big")))
+        new = ".".join(map(str, permuted(int.from_bytes(parts, "big"), 1 << 32, key, kind).to_bytes(4, "big")))
+        return "".join(c if c == "." else alphabet(text[0])[int(c)] for c in new)
     if kind == "date":
         return _date(text, key)
     if kind == "phone":
@@ -130,17 +146,27 @@ def pseudonym(kind: str, text: str, key: bytes) -> str:
     return _digits(text, key, kind, lambda d: luhn_valid(d) == valid)
 
 
-def pseudonymised(text: str, key: bytes) -> tuple[str, int]:
-    """The text with all values replaced, and how many were."""
-    found = 0
+def values(text: str) -> Iterator[tuple[str, int, int]]:
+    """Kind, start and end of every value in order; addresses come before what else their characters may be."""
+    done = 0
+    for address in ADDRESS.finditer(text) if "@" in text else ():
+        start, end = address.span("email")
+        yield from ((m.lastgroup, *m.span()) for m in VALUE.finditer(text, done, start))
+        yield "email", start, end
+        done = end
+    yield from ((m.lastgroup, *m.span()) for m in VALUE.finditer(text, done))
 
-    def replace(match: re.Match) -> str:
-        nonlocal found
-        new = pseudonym(match.lastgroup, match[0], key)
-        found += new != match[0]
-        return new
 
-    return PATTERN.sub(replace, text), found
+def pseudonymised(text: str, key: bytes) -> tuple[str, int]:
+    """The text with all values replaced, and how many were."""
+    pieces, done, found = [], 0, 0
+    for kind, start, end in values(text):
+        old = text[start:end]
+        new = pseudonym(kind, old, key)
+        found += new != old
+        pieces += text[done:start], new
+        done = end
+    return "".join([*pieces, text[done:]]), found
 
 
 def pseudonymise(documents: DataFrame, key: bytes) -> DataFrame:

@@ -98,7 +98,7 @@ def write_archives(pages: DataFrame) -> str:
         F.lit(MARK),
         _header("WARC-Type", F.when(revisit, "revisit").when(later, "continuation").otherwise("response")),
         _header("WARC-Record-ID", urn(F.col("record"), F.when(revisit, 0).otherwise(F.col("chunk")))),
-        _header("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        _header("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         F.coalesce(_header("WARC-Target-URI", F.regexp_replace("url", "[\\r\\n]+", " ")), F.lit("")),
         F.coalesce(_header("Page-ID", F.col("page_id")), F.lit("")),
         F.when(revisit, F.concat(

@@ -1,4 +1,4 @@
-from strata.llm.decontamination import benchmark_passages, drop_contaminated
+from strata.llm.decontamination import Template, Words, benchmark_passages, drop_contaminated
 
 ITEM = "A train leaves Paris at 10 km per hour and meets Anna after 10 km while the second train waits in the old station."
 
@@ -53,3 +53,9 @@ def test_short_items_and_items_dense_in_values_are_found(spark, documents):
     assert sorted((r["doc_id"], r["item_id"], r["n_windows"]) for r in found) == [
         (1, 1, 1), (2, 2, 1), (3, 3, 1), (4, 4, 1), (5, 5, 1), (12, 3, 1), (15, 5, 1),
     ]
+
+
+def test_units_are_words_unless_beside_a_number():
+    from_text = lambda text: Words(text, Template()).codes.tolist()
+    assert from_text("walk in and wait a second") != from_text("walk mi and wait a day")
+    assert from_text("it ran 5 miles for $20") == from_text("it ran 7 km for €3")

@@ -1,6 +1,7 @@
 """Pseudonyms, licences, URLs and archives. All personal values here are made up."""
 
 import hashlib
+import random
 import re
 
 import pytest
@@ -32,6 +33,22 @@ def test_values_keep_their_format_and_stay_linked(documents):
     assert ps.pseudonym("iban", "DE89 3704 0044 0532 0130 01", KEY) == "DE89 3704 0044 0532 0130 01"  # wrong check digits
 
 
+def test_values_in_other_scripts_and_very_long_words():
+    for text in ["иван.петров@mail.example", "+49 151 ٢٣٤٥ ٦٧٨٩", "٢٠٢٤-٠١-٠٢"]:
+        new, found = ps.pseudonymised(text, KEY)
+        assert found == 1 and new != text
+        kinds = lambda value: [c if c in "@.-+ " else (c.isdecimal(), c.isascii()) for c in value]
+        assert kinds(new) == kinds(text)
+    assert ps.pseudonymised("x" * 1_000_000, KEY) == ("x" * 1_000_000, 0)
+    long, found = ps.pseudonymised("x" * 1_000_000 + "@mail.example", KEY)
+    assert found == 1 and len(long) == 1_000_013 and long.endswith("@mail.example")
+
+
+def test_an_address_is_replaced_whole_where_it_begins_like_a_number():
+    new, found = ps.pseudonymised("+1 555 1234567.bob@mail.example", KEY)
+    assert new.startswith("+1 555 ") and "1234567" not in new and "bob" not in new and found == 1
+
+
 def test_licences(spark, documents):
     mit = next(text for name, text in KNOWN_TEXTS if name == "MIT" and "hereby" in text)
     texts = {1: "Copyright (c) 2020 Somebody\n" + mit.upper().replace("SUBLICENSE", "sub-licence"), 2: "Some text.\nreleased under the MIT licence", 3: None, 4: "", 5: "All rights reserved.", 6: "mit"}
@@ -67,6 +84,29 @@ import os
         assert name in found[i][0] and found[i][1] == whole, (name, found[i])
 
 
+def test_licences_join_by_digest_for_null_ids_and_repeated_titles(spark):
+    rows = [(None, "Released under the MIT License"), (1, "GNU General Public License\n" * 10_000), (2, "a\n" * 100_000), (3, "Released under the\nMIT License\n" * 2)]
+    scan = licence_scan(spark.createDataFrame(rows, "doc_id bigint, text string"), known_licences(spark))
+    assert {r["doc_id"]: (r["licences"], r["whole_text"]) for r in scan.collect()} == {None: (["MIT"], True), 1: ([], False), 2: ([], False), 3: (["MIT"], False)}
+
+
+def test_licences_equal_a_plain_search(spark, documents):
+    known = {"A": "Use it\nas you like it, at your own risk and cost", "B": "Use it as you like it", "C": "Give credit"}
+    parts = ["Use it as you like", "it, at your own", "risk and cost.", "it", "", "Copyright 2020 me", "Give", "credit!", "Use it"]
+    chosen = random.Random(3)
+    texts = {i: "\n".join(chosen.choices(parts, k=chosen.randint(0, 9))) for i in range(300)}
+    plain = lambda text: re.sub(r"\W", "", text.lower())
+
+    def search(text):
+        lines = [plain(line) for line in text.split("\n") if plain(line) and not line.startswith("Copyright")]
+        runs = {"".join(lines[i:j]) for i in range(len(lines)) for j in range(i + 1, len(lines) + 1)}
+        return [name for name, words in known.items() if plain(words) in runs], "".join(lines) in map(plain, known.values())
+
+    table = spark.createDataFrame(list(known.items()), "licence string, text string")
+    found = {r["doc_id"]: (r["licences"], r["whole_text"]) for r in licence_scan(documents(texts), table).collect()}
+    assert found == {i: search(text) for i, text in texts.items()} and any(names for names, _ in found.values())
+
+
 def test_urls(spark):
     urls = ["http://a.example.com/en/1", "http://www.example.com/en/", "HTTP://B.NET/es/?x", "https://c.org/a#b", None, "no url", "http://com", "x://notnet/fr/", "http://a.com?b/c"]
     rows = judge_urls(spark.createDataFrame([(i, u, "x") for i, u in enumerate(urls)], "page_id bigint, url string, host string")).orderBy("page_id").collect()
