@@ -566,7 +566,7 @@ def view_dependency_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def view_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
     views, specs, catalog = _definitions(spark, tables_dir)
-    edges = gph.view_edges(gph.resolved_reads(views, specs, catalog))
+    edges, _ = tbl.kept_rows(gph.view_edges(gph.resolved_reads(views, specs, catalog)), "edges")
     return gph.cycle_members(gph.cyclic_reach(edges)).select(
         "pipeline_id", F.col("view").alias("view_name"), "group_size"
     )

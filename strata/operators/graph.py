@@ -123,18 +123,18 @@ def view_edges(reads: DataFrame) -> DataFrame:
 def closure(edges: DataFrame) -> DataFrame:
     """``(pipeline_id, view, upstream, depth)`` for every view reachable in
     one or more hops, with the fewest hops. Each round joins the known paths
-    with each other, which doubles their length, until no pair is new."""
-    found, count = kept_rows(edges.withColumn("depth", F.lit(1)), "paths")
-    known = 0
-    while count > known:
+    with each other, which doubles their length, until the longest is shorter
+    than a round could find."""
+    found, longest = kept_rows(edges.withColumn("depth", F.lit(1)), "paths", F.max("depth"))
+    reached = 1
+    while longest == reached:
         onward = found.select("pipeline_id", F.col("view").alias("upstream"), F.col("upstream").alias("_next"), F.col("depth").alias("_more"))
         longer = found.join(onward, ["pipeline_id", "upstream"]).select(
             "pipeline_id", "view", F.col("_next").alias("upstream"), (F.col("depth") + F.col("_more")).alias("depth")
         )
-        known = count
-        found, count = kept_rows(
-            found.unionByName(longer).groupBy("pipeline_id", "view", "upstream").agg(F.min("depth").alias("depth")), "paths"
-        )
+        reached *= 2
+        shortest = found.unionByName(longer).groupBy("pipeline_id", "view", "upstream").agg(F.min("depth").alias("depth"))
+        found, longest = kept_rows(shortest, "paths", F.max("depth"))
     return found
 
 
@@ -185,27 +185,30 @@ def dependency_levels(keys: DataFrame, edges: DataFrame) -> DataFrame:
     return _leveled(keys, edges).select("pipeline_id", F.col("view").alias("view_name"), F.col("level").cast("int").alias("level"))
 
 
+# Trimming ends when it leaves so few edges, or more than this share of them.
+FEW_EDGES = 1000
 WORTHWHILE = 0.9
 
 
+def trimmed(edges: DataFrame) -> DataFrame:
+    """The edges whose upstream view reads some view and whose own view is read by some."""
+    readers = edges.select("pipeline_id", F.col("view").alias("upstream"))
+    read = edges.select("pipeline_id", F.col("upstream").alias("view"))
+    return edges.join(readers, ["pipeline_id", "upstream"], "left_semi").join(read, ["pipeline_id", "view"], "left_semi")
+
+
 def cyclic_reach(edges: DataFrame) -> DataFrame:
     """The closure of only those edges that can be part of a cycle.
 
-    An edge stays while its upstream view reads some view and its own view is
-    read by some. Each trim shortens every chain at both ends, so that edges
-    outside and between cycles are soon gone; often none are left. Trimming ends
-    when a round removes few edges, as the closure sorts out the rest.
+    Each trim shortens every chain at both ends, so that edges outside and
+    between cycles are soon gone; often none are left. Trimming ends when few
+    edges remain or a round removes few, as the closure sorts out the rest.
     """
-    core, count = kept_rows(edges, "edges")
+    core, count = kept_rows(trimmed(edges), "edges")
     known = 2 * count
-    while count < WORTHWHILE * known:
-        readers = core.select("pipeline_id", F.col("view").alias("upstream"))
-        read = core.select("pipeline_id", F.col("upstream").alias("view"))
-        trimmed = core.join(readers, ["pipeline_id", "upstream"], "left_semi").join(read, ["pipeline_id", "view"], "left_semi")
+    while FEW_EDGES < count < WORTHWHILE * known:
         known = count
-        core, count = kept_rows(trimmed, "edges")
-    if not count:
-        return core.select("pipeline_id", "view", "upstream", F.lit(1).alias("depth"))
+        core, count = kept_rows(trimmed(core), "edges")
     return closure(core.select("pipeline_id", "view", "upstream"))
 
 
@@ -236,7 +239,7 @@ def validate_definitions(views: DataFrame, specs: DataFrame, catalog: DataFrame,
     ``(pipeline_id, view_name, problem, subject)``. Reads and writes no data
     of the pipelines themselves."""
     keys = view_keys(views, specs)
-    reads = resolved_reads(views, specs, catalog)
+    reads, _ = kept_rows(resolved_reads(views, specs, catalog), "reads")
     missing = reads.where(F.col("target_view").isNull() & F.col("target_table").isNull()).select(
         "pipeline_id", F.col("view").alias("view_name"), F.lit(MISSING_INPUT).alias("problem"), F.col("read").alias("subject")
     )

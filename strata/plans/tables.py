@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 VERSION_MARK = "__version_"
@@ -54,15 +54,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def kept_rows(df: DataFrame, name: str) -> tuple[DataFrame, int]:
+def kept_rows(df: DataFrame, name: str, measure: Column | None = None) -> tuple[DataFrame, int | None]:
     """``df`` written to a new folder on shared storage and read back, and how
-    many rows it has. It cuts the lineage in one job, where ``checkpoint()``
-    and a count need three."""
+    many rows it has, or another aggregate of them. It cuts the lineage in one
+    job, where ``checkpoint()`` and a count need three."""
     spark = df.sparkSession
     observation = Observation()
     path = f"{storage_root(spark)}/strata-kept/{unique_name(name)}"
-    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path), observation.get["rows"]
+    measure = F.count(F.lit(1)) if measure is None else measure
+    df.observe(observation, measure.alias("measure")).write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), observation.get["measure"]
 
 
 def unique_name(prefix: str) -> str:
