@@ -15,14 +15,19 @@ from pyspark.errors import PySparkException as SparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators import critical_path as crt
 from strata.operators import flowlog as flg
 from strata.operators import graph as gph
+from strata.operators import history as his
+from strata.operators import landed_fields as fld
 from strata.operators import landing as lnd
 from strata.operators import medallion as med
 from strata.operators import reports as rep
+from strata.operators import retention as ret
 from strata.operators import risk as rsk
 from strata.operators import sessions as ses
 from strata.plans import arrival as arr
+from strata.plans import erasure as ers
 from strata.plans import incremental as inc
 from strata.plans import medallion as flow
 from strata.plans import tables as tbl
@@ -386,6 +391,22 @@ def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ses.user_sessions(read_feed(spark, tables_dir))
 
 
+def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ret.user_retention(read_feed(spark, tables_dir))
+
+
+def daily_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return his.daily_restatement(read_feed(spark, tables_dir))
+
+
+def event_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store every version of each event with its period."""
+    database, location = workspace(spark, "history")
+    tbl.create_database(spark, database, location)
+    tbl.overwrite_table(spark, his.event_history(read_feed(spark, tables_dir)), database, "event_history")
+    return spark.table(tbl.qualified(database, "event_history"))
+
+
 def events_summary_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fold the feed into the stored summary in two rounds, as a schedule
     would; the second continues after the last day of the first."""
@@ -430,6 +451,11 @@ def overlapping_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flg.overlapping_runs(read_table(spark, tables_dir, "refresh_runs"))
 
 
+def refresh_critical_path(spark: SparkSession, tables_dir: str) -> DataFrame:
+    names = ("refresh_runs", "flow_events", "pipeline_views", "pipeline_specs")
+    return crt.refresh_critical_path(*(read_table(spark, tables_dir, name) for name in names))
+
+
 def failure_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Risk of failure of every refresh run, from a model of the earlier ones."""
     names = ("refresh_runs", "run_conditions", "pipeline_views")
@@ -516,18 +542,34 @@ def landed_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lnd.landed_file_quality(_classified_lines(spark, tables_dir))
 
 
-def bronze_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One bronze table from the feed and the landed files, marked by origin."""
-    database, location = workspace(spark, "allsources")
-    tbl.create_database(spark, database, location)
+def landed_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines, listing = (read_table(spark, tables_dir, name) for name in ("landed_lines", "landing_files"))
+    return fld.landed_fields(lnd.lines_of_markers(lines, listing))
+
+
+def _all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed = read_bronze(spark, tables_dir).withColumn("origin", F.lit("feed"))
     files = lnd.landed_bronze(_classified_lines(spark, tables_dir)).select(
         "id", "event_type", "amount", "event_ts", F.lit("file").alias("origin")
     )
-    tbl.overwrite_table(spark, feed.unionByName(files), database, flow.BRONZE)
+    return feed.unionByName(files)
+
+
+def bronze_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One bronze table from the feed and the landed files, marked by origin."""
+    database, location = workspace(spark, "allsources")
+    tbl.create_database(spark, database, location)
+    tbl.overwrite_table(spark, _all_sources(spark, tables_dir), database, flow.BRONZE)
     return spark.table(tbl.qualified(database, flow.BRONZE))
 
 
+def erase_users(spark: SparkSession, tables_dir: str, user_ids: tuple[int, ...] = (4242,)) -> DataFrame:
+    """Store the three layers from all sources, then erase these users' events from them."""
+    database, location = workspace(spark, "erasure")
+    flow.run_stepwise(spark, _all_sources(spark, tables_dir), database, location)
+    return ers.erase_events(spark, ers.events_of_users(read_feed(spark, tables_dir), list(user_ids)), database)
+
+
 def refresh_from_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write bronze from the feed and the landed files, silver with every event
     once at its latest version, and gold; lines that do not parse are quarantined."""

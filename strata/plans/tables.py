@@ -204,12 +204,17 @@ def reattach_table(spark: SparkSession, database: str, table: str, location: str
     set_comment(spark, database, table, comment)
 
 
+def stored_name(spark: SparkSession, database: str, table: str) -> str:
+    """Name of the table that holds the rows: the current version, if there are versions."""
+    if not _is_view(spark, database, table):
+        return table
+    properties = spark.sql(f"SHOW TBLPROPERTIES {qualified(database, table)}").collect()
+    return {row["key"]: row["value"] for row in properties}[VERSION_PROPERTY]
+
+
 def table_location(spark: SparkSession, database: str, table: str) -> str | None:
     """Folder with the files of a stored table, or of its current version."""
-    if _is_view(spark, database, table):
-        properties = spark.sql(f"SHOW TBLPROPERTIES {qualified(database, table)}").collect()
-        table = {row["key"]: row["value"] for row in properties}[VERSION_PROPERTY]
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(database, table)}").collect()
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(database, stored_name(spark, database, table))}").collect()
     return {row["col_name"]: row["data_type"] for row in rows}.get("Location")
 
 

@@ -63,7 +63,8 @@ def merge_rows(
     stored = spark.table(name).where(F.col(SLICE).isin(touched)).drop(SLICE)
     folder = f"{table_location(spark, database, table)}/merges/{uuid.uuid4().hex}"
     merged = combine(stored, changes).withColumn(SLICE, slice_of(key, slice_ids))
-    merged.repartition(SLICE).write.partitionBy(SLICE).parquet(folder)
+    # a slice larger than one task should hold is spread over several
+    merged.hint("rebalance", F.col(SLICE)).write.partitionBy(SLICE).parquet(folder)
 
     known = {row[0] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
     for number in touched:

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from strata import jobs
-from strata.operators import flowlog, landing, medallion, reports
+from strata.operators import flowlog, history, landing, medallion, reports, retention
 
 TABLES = ("event_rows", "event_kinds", "flow_events", "refresh_runs", "landing_files", "consumed_files")
 
@@ -30,6 +30,9 @@ CASES = [
     (jobs.daily_users_by_type, reports.DAILY_USERS_SQL),
     (jobs.user_summary, reports.USER_SUMMARY_SQL),
     (jobs.top_users, reports.TOP_USERS_SQL),
+    (jobs.user_retention, retention.RETENTION_SQL),
+    (jobs.event_history, history.HISTORY_SQL),
+    (jobs.daily_restatement, history.RESTATEMENT_SQL),
     (jobs.flow_latest_state, flowlog.FLOW_LATEST_SQL),
     (jobs.failure_blast_radius, flowlog.BLAST_RADIUS_SQL),
     (jobs.refresh_reliability_daily, flowlog.RELIABILITY_SQL),
