@@ -22,6 +22,7 @@ LEAST_CHARS = 40
 LEAST_DOCUMENTS = 5
 BATCHES = 6
 FANOUT = 3
+COMMON_LINES = 10_000
 SPACES = " \t\n\x0b\f\r"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -67,11 +68,11 @@ class LineRuns:
             self._place(full, level + 1)
 
     def shared(self, least_documents: int = LEAST_DOCUMENTS) -> DataFrame | None:
-        """Lines that enough documents hold: ``hash`` and ``last_id``."""
+        """Lines that enough documents hold: ``hash``, ``documents`` and ``last_id``."""
         runs = [run for level in self.levels for run in level]
         if not runs:
             return None
-        return merged(runs).where(F.col("documents") >= least_documents).select("hash", "last_id")
+        return merged(runs).where(F.col("documents") >= least_documents)
 
 
 def merged(runs: list[DataFrame]) -> DataFrame:
@@ -80,6 +81,21 @@ def merged(runs: list[DataFrame]) -> DataFrame:
     return together.groupBy("hash").agg(F.sum("documents").alias("documents"), F.max("last_id").alias("last_id"))
 
 
+def with_last_document(lines: DataFrame, shared: DataFrame) -> DataFrame:
+    """The ``lines`` that are shared, with the last document that holds each.
+
+    A line with more than its part of all places, one in ``COMMON_LINES``,
+    would bring all its places to one task. There are fewer such lines than
+    that number, so they go to every task instead; the others meet by hash.
+    """
+    shared = stored(shared, "shared_lines")
+    places = shared.agg(F.coalesce(F.sum("documents"), F.lit(0)).alias("places")).first()["places"]
+    common = F.col("documents") > places / COMMON_LINES
+    marked = lines.join(F.broadcast(shared.where(common).select("hash", "last_id")), "hash", "left")
+    others = marked.where("last_id is null").drop("last_id").join(shared.where(~common).select("hash", "last_id"), "hash")
+    return marked.where("last_id is not null").unionByName(others)
+
+
 def repeated_lines(documents: DataFrame, batches: int = BATCHES) -> DataFrame:
     """Positions of the lines to drop, one row for each text that has any.
 
@@ -90,7 +106,7 @@ def repeated_lines(documents: DataFrame, batches: int = BATCHES) -> DataFrame:
     runs = LineRuns()
     for number in range(batches):
         runs.add(lines.where(F.col("batch") == number))
-    extra = lines.join(runs.shared(), "hash").where("doc_id <> last_id")
+    extra = with_last_document(lines, runs.shared()).where("doc_id <> last_id")
     return extra.groupBy("doc_id", "version").agg(F.collect_set("position").alias("dropped"))
 
 

@@ -16,6 +16,8 @@ Method
 * Buckets whose members are still in different groups then compare the rest,
   in blocks of bounded size, until all links between groups are found.
 * Every link is confirmed on the full shingle sets.
+* All this sees one document of each distinct set. Its copies, however many,
+  are no part of the search or of the groups' links; they take over its group.
 
 Of pairs with similarity 0.75 about one in 4,000,000 shares no band and one in
 200,000 is dismissed by its signatures; for more similar pairs it is less.
@@ -169,7 +171,10 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     rows = stored(sketches(documents), "sketches")
     filled = rows.where("set_hash is not null and doc_id is not null")
     first = filled.groupBy("set_hash").agg(F.min("doc_id").alias("first_id"))
-    copies = filled.select("doc_id", "set_hash").join(first, "set_hash").where("doc_id <> first_id")
+    of_set = filled.select("doc_id", "set_hash").join(first, "set_hash").select("doc_id", "first_id")
+    owners = stored(of_set.groupBy("doc_id").agg(F.min("first_id").alias("first_id"), F.max("first_id").alias("last_id")), "owners")
+    several = owners.where("first_id <> last_id").select("doc_id", F.col("first_id").alias("a"))  # rows with one id and different texts
+    tied = of_set.join(several, "doc_id").select("a", F.col("first_id").alias("b"))
     sets = stored(
         filled.join(first, "set_hash").where("doc_id = first_id").select("doc_id", "n_shingles", "signature"), "sets"
     )
@@ -214,8 +219,10 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         .select("band", "bucket", "low", "high", "doc_id", "component", "block")
         .join(_texts(documents, rest), "doc_id")
     )
-    every = groups.toDF("a", "b").union(_missing_links(blocked)).union(copies.select("doc_id", "first_id"))
-    final = connected_components(every).toDF("doc_id", "component_id")
+    every = groups.toDF("a", "b").union(_missing_links(blocked)).union(tied)
+    final = owners.join(connected_components(every).toDF("first_id", "component"), "first_id", "left").select(
+        "doc_id", F.coalesce("component", "first_id").alias("component_id")
+    )
     return rows.select("doc_id", "n_shingles").join(final, "doc_id", "left").select(
         "doc_id",
         "n_shingles",

@@ -1,5 +1,6 @@
 import hashlib
 
+from strata.llm import line_runs
 from strata.llm.line_runs import drop_repeated_lines, line_report
 
 LINE = "This line is long enough to be held against all the others."
@@ -28,3 +29,13 @@ def test_documents_keep_their_columns_and_repeated_rows(documents):
     found = sorted((r["doc_id"] or 0, r["text"], r["n_chars"]) for r in kept.where("text is not null").collect())
     assert found == [(0, LINE, len(LINE)), (1, "", 0), (1, "", 0), (2, "", 0), (3, "", 0), (4, "", 0), (5, LINE, len(LINE))]
     assert line_report(rows.limit(0)).count() == 0
+
+
+def test_very_common_lines_are_found_like_others(documents, monkeypatch):
+    texts = documents({i: "\n".join([LINE, f"{LINE} {i % 4}", f"{LINE} of {i}"]) for i in range(40)})
+    found = []
+    for share in (10_000, 4, 1):  # all shared lines count as common, then one of them, then none
+        monkeypatch.setattr(line_runs, "COMMON_LINES", share)
+        found.append(sorted(tuple(r) for r in line_report(texts).collect()))
+    assert found[0] == found[1] == found[2]
+    assert [r[2] for r in found[0]] == [2] * 36 + [1] * 3 + [0]

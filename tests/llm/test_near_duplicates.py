@@ -47,5 +47,12 @@ def test_one_document_of_each_group_stays(documents):
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2, 4, 4]
 
 
+def test_rows_with_one_id_tie_their_texts(documents):
+    one, two, three = (" ".join(f"{letter}{i}" for i in range(20)) for letter in "abc")
+    rows = [(1, one), (2, two), (3, three), (9, one), (9, two), (9, three), (8, three), (7, "alone"), (None, one)]
+    groups = {r["doc_id"]: r["component_id"] for r in near_duplicate_groups(documents(rows)).collect()}
+    assert groups == {1: 1, 2: 1, 3: 1, 9: 1, 8: 1, 7: 7, None: None}
+
+
 def test_no_documents(documents):
     assert near_duplicate_groups(documents({0: "a"}).limit(0)).count() == 0
