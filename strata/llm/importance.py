@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.keyfilter import key_filter
 from strata.llm.storage import stored
 
 BUCKETS = 1 << 14
+TRUST_BITS = 1 << 24
 LEAST_RATIO = -0.25
 LEAST_WORDS = 50
 SPACES = " \t\n\x0b\f\r"
@@ -51,21 +53,37 @@ def total_weight(tokens: str, weights: Column) -> Column:
     return F.aggregate(F.transform(tokens, weight), F.lit(0.0), lambda total, value: total + value)
 
 
+def trust_mark(documents: DataFrame, trusted: DataFrame) -> Column:
+    """Whether a row's ``doc_id`` is in ``trusted``; null for the few ids that only a join can tell.
+
+    One filter holds the trusted ids, a second one the other ids that pass the
+    first. An id in only one of the two groups needs no join, so its text can
+    stay where it is. Both filters keep their size however many ids there are.
+    """
+    may_be_trusted = key_filter(trusted, "doc_id", TRUST_BITS)("doc_id")
+    others = documents.select("doc_id").where(may_be_trusted).join(trusted, "doc_id", "left_anti")
+    may_be_other = key_filter(others, "doc_id", TRUST_BITS)("doc_id")
+    return F.when(F.col("doc_id").isNull() | ~may_be_trusted, False).when(~may_be_other, True)
+
+
 def bucket_weights(documents: DataFrame, labels: DataFrame) -> Column:
     """The log-likelihood ratio of every bucket, in their order, as a constant.
 
     All documents count for the corpus, and all that ``labels`` calls good for
     the trusted side. Without any of these, every ratio is zero.
     """
-    trusted = labels.where("quality = 1 and doc_id is not null").select("doc_id", F.lit(1).alias("trusted")).distinct()
-    trusted = stored(trusted, "trusted_documents")  # Spark then knows its size, and moves the texts only if it is large
+    good_id = F.col("doc_id").try_cast(documents.schema["doc_id"].dataType).alias("doc_id")  # equal ids need equal hashes
+    trusted = stored(labels.where("quality = 1").select(good_id).where("doc_id is not null").distinct(), "trusted_documents")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    rows = documents.select("doc_id", text.alias("text")).join(trusted, "doc_id", "left")
+    rows = documents.select("doc_id", text.alias("text"), trust_mark(documents, trusted).alias("trusted"))
+    unsure = rows.where("trusted is null").drop("trusted").join(trusted.withColumn("trusted", F.lit(True)), "doc_id", "left")
     counts = (
-        rows.select("trusted", tokens_of(F.col("text")).alias("tokens"))
+        rows.where("trusted is not null")
+        .unionByName(unsure)
+        .select("trusted", tokens_of(F.col("text")).alias("tokens"))
         .select("trusted", F.explode(hashed_ngrams("tokens")).alias("bucket"))
         .groupBy("bucket")
-        .agg(F.count("*").alias("seen"), F.count("trusted").alias("trusted"))
+        .agg(F.count("*").alias("seen"), F.count_if("trusted").alias("trusted"))
     )
     buckets = documents.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
     filled = buckets.join(counts, "bucket", "left").fillna(0)

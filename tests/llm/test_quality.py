@@ -3,7 +3,8 @@ import re
 import zlib
 from collections import Counter
 
-from strata.llm.importance import quality_rules
+from strata.llm import importance
+from strata.llm.importance import quality_rules, trust_mark
 from strata.llm.quality import drop_low_quality, quality_scores
 
 WORDS = "time year people way day man thing woman life child world school state family student group country problem hand part".split()
@@ -63,3 +64,20 @@ def test_without_trusted_texts_only_the_base_rules_reject(documents, labels):
     for marks in ([], [(1, 0, 0)], [(99, 1, 0)]):
         rows = quality_rules(documents(texts), labels(marks)).collect()
         assert len(rows) == 21 and all(r["kept"] != r["base_failed"] and r["ratio"] == 0 for r in rows)
+
+
+def test_nearly_all_documents_are_known_as_trusted_or_not_without_a_join(spark):
+    ids = spark.range(5000).selectExpr("id * 7919 as doc_id").union(spark.sql("select cast(null as bigint)"))
+    rows = ids.select("doc_id", trust_mark(ids, ids.where("doc_id % 3 = 0")).alias("trusted")).collect()
+    known = [r for r in rows if r["trusted"] is not None]
+    assert len(rows) == 5001 and len(known) > 4950
+    assert all(r["trusted"] == (r["doc_id"] is not None and r["doc_id"] % 3 == 0) for r in known)
+
+
+def test_ratios_do_not_depend_on_the_filters(documents, labels, monkeypatch):
+    texts = [*corpus(60).items(), (7, "the same id again"), (None, "no id at all")]
+    marks = [(i, int(i % 3 != 0), 0) for i in range(60)] + [(None, 1, 0), (1, 1, 0)]
+    ratios = lambda: sorted(r["ratio"] for r in quality_rules(documents(texts), labels(marks)).collect())
+    wide = ratios()
+    monkeypatch.setattr(importance, "TRUST_BITS", 64)
+    assert ratios() == wide
