@@ -44,6 +44,7 @@ STEP = 1.4
 LEAF = 32
 BLOCK = 1024
 CELL_BITS = 1 << 24
+FIRST_CELLS = 32
 _KEYS = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -170,6 +171,27 @@ def _divided(members: DataFrame, links: DataFrame) -> DataFrame:
     return located.join(chosen.select("cell"), "cell", "left_semi")
 
 
+def cell_pairs(table: pa.Table, every: bool) -> pa.Table:
+    """Pairs of a cell's members that may be linked, are not tied yet and have not met in an ``earlier`` cell."""
+    ids, component, block = (table.column(name).to_numpy().copy() for name in ("doc_id", "component", "block"))
+    counts = np.stack(table.column("counts").to_numpy())
+    earlier = [set(cells.tolist()) for cells in table.column("earlier").to_numpy()]
+    places, both = np.arange(len(ids)), table.column("low")[0] != table.column("high")[0]
+    found = [(ids[:0], ids[:0])]
+    for place, others in CountTree(table.column("n_shingles").to_numpy(), counts).pairs(places):
+        others = others[component[others] != component[place]]
+        if both:
+            others = others[block[others] != block[place]]
+        others = others[[earlier[place].isdisjoint(earlier[other]) for other in others]] if len(others) else others
+        if len(others) and not every:
+            tied, first = np.unique(component[others], return_index=True)
+            others = others[first]
+            component[np.isin(component, tied)] = component[place]
+        found.append((np.full(len(others), ids[place]), ids[others]))
+    a, b = (np.concatenate(side) for side in zip(*found))
+    return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+
 def _apart(members: DataFrame, every: bool) -> DataFrame:
     """Pairs of a cell that may be linked and are in different components so far.
 
@@ -177,30 +199,22 @@ def _apart(members: DataFrame, every: bool) -> DataFrame:
     members together if all of them were links: fewer than the cell has members.
     Cells of more than ``BLOCK`` members are cut into blocks, and every two
     blocks meet in a tree of their own. Only counts travel, no texts.
+
+    Similar sets meet in many cells. Each member knows the first cells of its
+    document, and a pair that has met in one of these is not returned again.
     """
+    first = members.groupBy("doc_id").agg(F.slice(F.sort_array(F.collect_set("cell")), 1, FIRST_CELLS).alias("first_cells"))
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     placed = (
-        members.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
+        members.join(first, "doc_id")
+        .withColumn("earlier", F.filter("first_cells", lambda cell: cell < F.col("cell")))
+        .withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
         .withColumn("with", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select("cell", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "block", "doc_id", "component", "n_shingles", "counts")
+        .select("cell", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "block", "doc_id", "component", "n_shingles", "counts", "earlier")
     )
 
     def search(table: pa.Table) -> pa.Table:
-        ids, component, block = (table.column(name).to_numpy().copy() for name in ("doc_id", "component", "block"))
-        counts = np.stack(table.column("counts").to_numpy())
-        places, both = np.arange(len(ids)), table.column("low")[0] != table.column("high")[0]
-        found = [(ids[:0], ids[:0])]
-        for place, others in CountTree(table.column("n_shingles").to_numpy(), counts).pairs(places):
-            others = others[component[others] != component[place]]
-            if both:
-                others = others[block[others] != block[place]]
-            if len(others) and not every:
-                tied, first = np.unique(component[others], return_index=True)
-                others = others[first]
-                component[np.isin(component, tied)] = component[place]
-            found.append((np.full(len(others), ids[place]), ids[others]))
-        a, b = (np.concatenate(side) for side in zip(*found))
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+        return cell_pairs(table, every)
 
     return placed.groupBy("cell", "low", "high").applyInArrow(search, "a bigint, b bigint").distinct()
 
@@ -265,7 +279,8 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     # the trees first look for few pairs that may tie a cell together, then for all that are left
     for every in (False, True):
         members = stored(_divided(members, links), "divided_cells")
-        pairs = stored(_apart(members.join(points.select("doc_id", "point.counts"), "doc_id"), every), "pairs")
+        placed = members.drop("n_shingles").join(points.select("doc_id", "point.*"), "doc_id")
+        pairs = stored(_apart(placed, every), "pairs")
         links = stored(links.union(confirmed(pairs, documents)), "links")
     final = stored(connected_components(links).toDF("first_id", "component_id"), "components")
     located = first.join(final, "first_id", "left").select("set_hash", F.coalesce("component_id", "first_id").alias("component_id"))

@@ -1,7 +1,8 @@
 import numpy as np
+import pyarrow as pa
 
 from strata.llm import count_tree
-from strata.llm.count_tree import CountTree, cells, group_counts, similar_documents
+from strata.llm.count_tree import CountTree, cell_pairs, cells, group_counts, similar_documents
 from strata.llm.shingles import WordHashes, shingle_set
 
 
@@ -68,3 +69,15 @@ def test_tree_finds_what_the_bound_leaves():
     shared = np.minimum(counts[:, None], counts).sum(axis=2)
     fits = 185 * shared >= 85 * (sizes[:, None] + sizes)
     assert found == set(zip(*np.nonzero(np.triu(fits, 1))))
+
+
+def test_a_pair_that_shares_many_cells_is_returned_once():
+    ids, met = [1, 2, 3], {1: [10, 20, 30], 2: [10, 20, 30], 3: [20, 30]}
+    found = []
+    for cell in (10, 20, 30):
+        inside = [i for i in ids if cell in met[i]]
+        columns = {name: pa.array(inside) for name in ("doc_id", "component")} | {name: pa.array([0] * len(inside)) for name in ("block", "low", "high")}
+        columns |= {"n_shingles": pa.array([128] * len(inside)), "counts": pa.array([[1] * 128] * len(inside))}
+        columns["earlier"] = pa.array([[c for c in met[i] if c < cell] for i in inside], pa.list_(pa.int64()))
+        found += [tuple(row.values()) for row in cell_pairs(pa.table(columns), True).to_pylist()]
+    assert sorted(found) == [(1, 2), (1, 3), (2, 3)]
