@@ -11,10 +11,8 @@ rank among the pieces of that length.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -133,17 +131,15 @@ def packed(pieces: DataFrame, size: int = PIECE_TOKENS) -> DataFrame:
     starts = np.cumsum(times) - times
     first = np.cumsum(counts) - counts
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            index = first[batch.column("length").to_numpy()] + batch.column("rank").to_numpy()
-            slot = np.searchsorted(starts, index, side="right") - 1
-            kept = [name for name in batch.schema.names if name != "rank"]
-            values = [batch.column(name) for name in kept]
-            values += [pa.array(sequences[slot] + index - starts[slot]), pa.array(offsets[slot])]
-            yield pa.RecordBatch.from_arrays(values, [*kept, "sequence_id", "offset"])
-
-    fields = ", ".join(f"`{name}` {kind}" for name, kind in pieces.dtypes)
-    return ranked(pieces).select(*pieces.columns, "rank").mapInArrow(place, f"{fields}, sequence_id bigint, offset bigint")
+    @F.pandas_udf("sequence_id bigint, offset bigint")
+    def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
+        index = first[length.to_numpy()] + rank.to_numpy()
+        slot = np.searchsorted(starts, index, side="right") - 1
+        return pd.DataFrame({"sequence_id": sequences[slot] + index - starts[slot], "offset": offsets[slot]})
+
+    # Only lengths and ranks go to Python; the tokens stay where they are.
+    placed = ranked(pieces).withColumn("place", place("length", "rank"))
+    return placed.select(*pieces.columns, "place.sequence_id", "place.offset")
 
 
 def sequences(pieces: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ VOCABULARY = "byte_bpe_50k"
 END_ID = 2
 SPECIAL = "<|endoftext|>"
 PIECE_TOKENS = 1024
+BATCH_ROWS = 500  # documents whose pieces are held at once
 # The vocabulary's split pattern, and the same for texts without two white-space characters in a row.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPLIT_SINGLE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"""
@@ -63,7 +64,7 @@ def token_pieces(documents: DataFrame, folder: str) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(folder)
-        for batch in batches:
+        for batch in (batch.slice(at, BATCH_ROWS) for batch in batches for at in range(0, batch.num_rows, BATCH_ROWS)):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 ids = np.array([*encode(text.as_py() or ""), END_ID], "<u4")

@@ -59,3 +59,10 @@ def test_last_stage_keeps_the_ids_to_train_on(spark, documents):
     for doc_id, text in texts.items():
         own = pieces.where(F.col("doc_id") == doc_id).orderBy("piece").collect()
         assert b"".join(bytes(r["tokens"]) for r in own) == np.array([*encode(text or ""), 2], "<u4").tobytes()
+
+
+def test_tokens_stay_out_of_python_while_placed(documents):
+    rows = packed(token_pieces(documents({n: f"text {n}" for n in range(1200)}).coalesce(1), os.environ["TOKENIZER_DIR"]))
+    plan_text = rows._jdf.queryExecution().toString()
+    assert "place(length" in plan_text and "MapInArrow" not in plan_text
+    assert sorted(r["doc_id"] for r in rows.select("doc_id").collect()) == list(range(1200))
