@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from strata.functions.events import utc_date, whole_seconds_between
 from strata.functions.landing import DEFAULT_PREFIX, DEFAULT_SUFFIX, LINE_BLANK, LINE_INVALID, LINE_VALID, is_marker, parse_lines
+from strata.plans.tables import kept_rows
+from strata.plans.views import Settings
 
 VERSION_KEY = ("path", "modification_time", "length")
 LANDED_BRONZE_COLUMNS = ("id", "event_type", "amount", "event_ts", "path", "modification_time", "line_no")
@@ -100,31 +102,34 @@ def landed_file_quality(classified: DataFrame) -> DataFrame:
     )
 
 
+def listed_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    """The files in a folder, at any depth: ``path``, ``modification_time`` and
+    ``length``, stored as rows. Their contents are not read, and a folder that
+    does not exist has no files.
+
+    Spark starts a task for each folder inside and for every few files, which
+    takes far longer than listing them. Here it takes no more tasks than a
+    shuffle has, however many files there are.
+    """
+    tasks = spark.conf.get("spark.sql.shuffle.partitions")
+    with Settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks, "spark.sql.files.maxPartitionNum": tasks}):
+        try:
+            files = spark.read.format("binaryFile").options(recursiveFileLookup=True, **options).load(folder)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return spark.createDataFrame([], "path string, modification_time timestamp, length bigint")
+        return kept_rows(files.select("path", F.col("modificationTime").alias("modification_time"), "length"), "files")[0]
+
+
 def scan_landing_dir(spark, directory: str, suffix: str = DEFAULT_SUFFIX) -> DataFrame:
     """List marker files under a directory without reading their content.
 
-    Uses the ``binaryFile`` source with a name filter and recursive lookup,
-    selecting only path, modification time and length, so file bodies are
-    never read. Spark's listing skips names starting with '_' or '.' and
-    empty files are dropped, matching :func:`strata.functions.landing.is_marker`.
-    A missing directory means no arrivals.
+    Spark's listing skips names starting with '_' or '.' and empty files are
+    dropped, matching :func:`strata.functions.landing.is_marker`. A missing
+    directory means no arrivals.
     """
-    from pyspark.errors import AnalysisException
-
-    empty = spark.createDataFrame([], "path string, modification_time timestamp, length bigint")
-    try:
-        found = (
-            spark.read.format("binaryFile")
-            .option("pathGlobFilter", f"*{suffix}")
-            .option("recursiveFileLookup", "true")
-            .load(directory)
-            .select("path", F.col("modificationTime").alias("modification_time"), "length")
-        )
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" in (getattr(e, "getCondition", lambda: "")() or str(e)):
-            return empty
-        raise
-    return found.where(F.col("length") > 0)
+    return listed_files(spark, directory, pathGlobFilter=f"*{suffix}").where(F.col("length") > 0)
 
 
 # DuckDB statements over the input tables that state what these queries return.
@@ -165,17 +170,9 @@ def folder_files(spark: SparkSession, folder: str) -> DataFrame:
     name. Partitioned writers keep object names this way that a file system
     would not allow, with special characters as ``%`` and two digits.
     """
-    try:
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], "path string, modification_time timestamp, length bigint")
     name = F.regexp_extract("path", f"/{NAME_FOLDER}=([^/]*)/", 1)
     name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return files.select(
-        F.when(name != "", name).otherwise(F.col("path")).alias("path"), F.col("modificationTime").alias("modification_time"), "length"
-    )
+    return listed_files(spark, folder).withColumn("path", F.when(name != "", name).otherwise(F.col("path")))
 
 
 def compare_with_listing(files: DataFrame, listing: DataFrame, **match) -> DataFrame:

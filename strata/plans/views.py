@@ -226,7 +226,7 @@ def validation_report(spark: SparkSession, pipeline: Pipeline, params: Mapping[s
     return spark.createDataFrame(validate(spark, pipeline, params), PROBLEM_SCHEMA)
 
 
-class _Settings:
+class Settings:
     """Set SQL settings for the duration of a block and restore the caller's values."""
 
     def __init__(self, spark: SparkSession, settings: Mapping[str, str]):
@@ -289,7 +289,7 @@ def refresh(
 
     run_params = dict(params or {})
     conf = {**dict(pipeline.settings), **dict(settings or {})}
-    with _Settings(spark, conf):
+    with Settings(spark, conf):
         if gate:
             stored = [v.name for v in pipeline.views if v.name not in due]
             problems = validate(spark, pipeline, run_params, stored=stored)

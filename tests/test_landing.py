@@ -174,3 +174,18 @@ def test_folder_scan_lists_plain_files_at_any_depth(spark, scratch_dir):
     spark.createDataFrame([("x",)], "body string").coalesce(1).write.text(f"{scratch_dir}/in/2024/05")
     files = lnd.folder_files(spark, f"{scratch_dir}/in").collect()
     assert [row["length"] for row in files] == [2] and "/in/2024/05/part-" in files[0]["path"]
+
+
+def test_folder_scan_takes_no_task_for_each_file(spark, scratch_dir):
+    for n in range(60):
+        _land(f"{scratch_dir}/in/{n}", f"{n}.json", "{}", dt.datetime(2024, 1, 1))
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.sparkContext.setJobGroup(scratch_dir, "folder scan")
+    try:
+        with vw.Settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+            assert lnd.folder_files(spark, f"{scratch_dir}/in").count() == lnd.scan_landing_dir(spark, f"{scratch_dir}/in").count() == 60
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(scratch_dir) for stage in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(stage).numTasks for stage in stages) <= most < 60
